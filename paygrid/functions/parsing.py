@@ -67,10 +67,12 @@ def posting_date(col: Column, as_of: Column) -> Column:
 
 
 def _any_fragment(text: Column, fragments: list[str]) -> Column:
-    cond = F.lit(False)
-    for frag in fragments:
-        cond = cond | text.contains(frag)
-    return cond
+    """True when any fragment occurs in the text as a plain substring.
+
+    One alternation of quoted literals keeps the generated code small; a
+    long chain of ``contains`` tests overflows whole-stage code generation.
+    """
+    return text.rlike("|".join(java_literal(f) for f in fragments))
 
 
 def company_tier(col: Column, tiers=COMPANY_TIERS, default: str = DEFAULT_TIER) -> Column:

@@ -76,8 +76,12 @@ def with_experience_imputed(df: DataFrame, years: str = "experience_years", titl
     is combined map-side; the global median is a scalar subquery.
     """
     keyed = df.withColumn("title_key", title_group_key(F.col(title)))
-    medians = keyed.groupBy("title_key").agg(F.median(years).alias("_group_median"))
-    global_median = keyed.agg(F.median(years)).scalar()
+    # One aggregation gives the per-group medians and the overall median.
+    stats = keyed.groupingSets([["title_key"], []], "title_key").agg(
+        F.grouping_id().alias("_gid"), F.median(years).alias("_group_median")
+    )
+    medians = stats.filter(F.col("_gid") == 0).drop("_gid")
+    global_median = stats.filter(F.col("_gid") == 1).select("_group_median").scalar()
     filled = F.coalesce(F.col(years), F.col("_group_median"), global_median, F.lit(DEFAULT_YEARS))
     return (
         keyed.join(medians, "title_key", "left")

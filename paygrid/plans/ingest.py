@@ -120,8 +120,9 @@ def external_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned export records, without writing them anywhere."""
     parts = []
     for name in EXPORTS:
-        clean = cleaning.finish_clean(_clean_export(spark, data_dir, name), source="external")
-        parts.append(clean.withColumn("export", F.lit(name)))
+        clean = cleaning.finish_clean(_clean_export(spark, data_dir, name), source="external", keep_extra=True)
+        wanted = [c for c in cleaning.CLEAN_COLUMNS[2:] if c in clean.columns]
+        parts.append(clean.select(F.lit(name).alias("export"), "row_no", *wanted))
     return parts[0].unionByName(parts[1], allowMissingColumns=True)
 
 
