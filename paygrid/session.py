@@ -19,10 +19,16 @@ RECOMMENDED_CONF = {
 }
 
 
+# Heap of a local (single-JVM) session; on a cluster executors are sized by
+# the deployment instead.
+LOCAL_DRIVER_MEMORY = "16g"
+
+
 def build_session(master: str = "local[*]", app_name: str = "paygrid", **conf: str) -> SparkSession:
     """A session with the recommended settings (for local runs and tests)."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    defaults = {**RECOMMENDED_CONF, "spark.driver.memory": LOCAL_DRIVER_MEMORY}
+    for key, value in {**defaults, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
