@@ -78,7 +78,9 @@ def top_skills(store: DataFrame, n: int = 12, stop_items: list[str] = SKILL_STOP
 def experience_histogram(store: DataFrame, bands=EXPERIENCE_BANDS) -> DataFrame:
     """Listings per experience band (years clipped to [0, 30]); empty bands
     have count 0 and missing years count nowhere."""
-    years = F.least(F.greatest(F.col("experience_years"), F.lit(0.0)), F.lit(30.0))
+    raw = F.col("experience_years")
+    # least/greatest skip nulls, so missing years are kept null explicitly.
+    years = F.when(raw.isNotNull(), F.least(F.greatest(raw, F.lit(0.0)), F.lit(30.0)))
     band = None
     for ordinal, _, low, high in bands:
         cond = (years >= low) & (years < high)

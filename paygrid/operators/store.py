@@ -100,8 +100,9 @@ def upsert(spark: SparkSession, store_path: str, rows: DataFrame, batch_tag=list
     incoming = rows.join(applied_batches(spark, store_path), "batch_tag", "left_anti")
     incoming = latest_per_key(incoming.select(*STORE_COLUMNS))
     stage = new_work_dir(spark, "upsert-stage")
+    staged_schema = T.StructType(list(STORE_SCHEMA.fields) + [T.StructField(MONTH, T.StringType())])
     _with_month(incoming).write.parquet(f"{stage}/incoming")
-    incoming = spark.read.parquet(f"{stage}/incoming")
+    incoming = spark.read.schema(staged_schema).parquet(f"{stage}/incoming")
     months = incoming.select(MONTH).distinct()
 
     if _exists(spark, store_path):
@@ -118,10 +119,11 @@ def upsert(spark: SparkSession, store_path: str, rows: DataFrame, batch_tag=list
     )
     report_path = f"{stage}/report"
     report.drop(MONTH).write.parquet(report_path)
+    report_schema = report.drop(MONTH).schema
 
     merged = latest_per_key(stored.unionByName(incoming))
     merged.write.partitionBy(MONTH).parquet(f"{stage}/merged")
-    staged = spark.read.parquet(f"{stage}/merged")
+    staged = spark.read.schema(staged_schema).parquet(f"{stage}/merged")
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -129,7 +131,7 @@ def upsert(spark: SparkSession, store_path: str, rows: DataFrame, batch_tag=list
         .parquet(store_path)
     )
     rows.select("batch_tag").distinct().write.mode("append").parquet(f"{store_path}/{_APPLIED}")
-    return spark.read.parquet(report_path)
+    return spark.read.schema(report_schema).parquet(report_path)
 
 
 def evolve_merge(old_store: DataFrame, batch: DataFrame) -> DataFrame:
