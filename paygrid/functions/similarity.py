@@ -20,6 +20,27 @@ def ratio(first: str, second: str) -> float:
     return difflib.SequenceMatcher(None, first, second, autojunk=False).ratio()
 
 
+def ratio_at_least(first: str, second: str, threshold: float) -> float:
+    """The exact ratio when it can reach ``threshold``; otherwise a cheap
+    upper bound below the threshold (character multiset overlap)."""
+    matcher = difflib.SequenceMatcher(None, first, second, autojunk=False)
+    bound = matcher.quick_ratio()
+    return matcher.ratio() if bound >= threshold else bound
+
+
+def similarity_at_least(threshold: float):
+    """A pandas UDF scoring pairs exactly when they can reach ``threshold``."""
+
+    @F.pandas_udf(T.DoubleType())
+    def score(first: pd.Series, second: pd.Series) -> pd.Series:
+        return pd.Series(
+            [None if a is None or b is None else ratio_at_least(a, b, threshold) for a, b in zip(first, second)],
+            dtype="float64",
+        )
+
+    return score
+
+
 @F.pandas_udf(T.DoubleType())
 def similarity(first: pd.Series, second: pd.Series) -> pd.Series:
     """Vectorised ``ratio`` over two string columns (null gives null)."""

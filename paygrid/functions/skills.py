@@ -27,15 +27,21 @@ def skill_pattern(term: str) -> str:
 def tag_skills(text: Column, terms: list[str] | None = None) -> Column:
     """Labels of the dictionary terms named in the text, in dictionary order.
 
-    A cheap substring test on the lower-cased text guards each regular
-    expression, so long descriptions are scanned by a regex only for the
-    terms they can contain.
+    One scan with an alternation of all terms (longest first, each between
+    non-word characters) finds every occurrence; the found terms are then
+    put back in dictionary order. No term occurs inside another term's
+    match, so the single scan finds the same terms as one search per term.
     """
     terms = SKILL_TERMS if terms is None else terms
-    folded = F.lower(F.translate(text, _FOLD_FROM, _FOLD_TO))
-    labels = [
-        F.when(folded.contains(term) & text.rlike(skill_pattern(term)), F.lit(skill_label(term)))
-        for term in terms
-    ]
-    seen = F.array_distinct(F.array_compact(F.array(*labels)))
-    return F.when(text.isNull(), F.array().cast("array<string>")).otherwise(seen)
+    ordered = sorted(terms, key=len, reverse=True)
+    pattern = (
+        "(?iu)(?<!" + WORD_CHAR + ")(" + "|".join(java_literal(t) for t in ordered) + ")(?!" + WORD_CHAR + ")"
+    )
+    found = F.transform(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(1)),
+        lambda m: F.lower(F.translate(m, _FOLD_FROM, _FOLD_TO)),
+    )
+    in_order = F.filter(F.array(*[F.lit(t) for t in terms]), lambda t: F.array_contains(found, t))
+    labels = F.create_map(*[F.lit(x) for t in terms for x in (t, skill_label(t))])
+    tagged = F.transform(in_order, lambda t: F.element_at(labels, t))
+    return F.when(text.isNull(), F.array().cast("array<string>")).otherwise(tagged)

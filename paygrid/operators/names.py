@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paygrid.functions.similarity import similarity
+from paygrid.functions.similarity import similarity_at_least
 
 DEFAULT_THRESHOLD = 0.85
 
@@ -78,7 +78,7 @@ def candidate_pairs(left: DataFrame, right: DataFrame, threshold: float = DEFAUL
 def similar_pairs(left: DataFrame, right: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Pairs (a, b) with ratio(a, b) >= threshold, a being the reference."""
     pairs = candidate_pairs(left, right, threshold)
-    scored = pairs.withColumn("ratio", similarity(F.col("a"), F.col("b")))
+    scored = pairs.withColumn("ratio", similarity_at_least(threshold)(F.col("a"), F.col("b")))
     return scored.filter(F.col("ratio") >= threshold - 1e-12)
 
 

@@ -172,11 +172,15 @@ def raw_listing_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     return accumulate_raw(spark, path, _candidates(spark, data_dir))
 
 
+# Nulls are written as \N so that an empty string and a null stay distinct.
+CSV_NULL = "\\N"
 CSV_WRITE_OPTIONS = {
-    "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+    "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": CSV_NULL,
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+CSV_READ_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8", "nullValue": CSV_NULL,
+}
 
 
 def export_raw_csv(history: DataFrame, path: str) -> None:

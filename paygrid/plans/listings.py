@@ -155,3 +155,43 @@ def approx_market_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
+
+
+# Reference SQL (DuckDB, tables registered as views by name) for jobs whose
+# result plain SQL can state; tests compare the jobs with them.
+DEDUP_FIRST_SEEN_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY lower(job_title), lower(company), lower(location)
+    ORDER BY batch_id, ingest_seq) AS rn
+  FROM raw_listings)
+WHERE rn = 1
+"""
+
+RAW_BATCH_NOVELTY_SQL = """
+WITH ranked AS (
+  SELECT batch_id, ingest_seq,
+         first_value(batch_id) OVER w AS first_batch,
+         row_number() OVER w AS rn
+  FROM raw_listings
+  WINDOW w AS (PARTITION BY lower(job_title), lower(company), lower(location)
+               ORDER BY batch_id, ingest_seq)
+)
+SELECT batch_id,
+       count(*) AS landed,
+       count(*) FILTER (WHERE rn = 1) AS new_rows,
+       count(*) FILTER (WHERE rn > 1 AND first_batch = batch_id) AS repeat_in_batch,
+       count(*) FILTER (WHERE first_batch < batch_id) AS repeat_of_history
+FROM ranked GROUP BY batch_id ORDER BY batch_id
+"""
+
+EXPERIENCE_STANDARDIZE_SQL = r"""
+SELECT ingest_seq,
+  CASE WHEN experience IS NULL THEN NULL
+       WHEN contains(lower(experience), 'fresher') THEN 0.0
+       WHEN len(regexp_extract_all(experience, '[0-9]+\.?[0-9]*')) = 0 THEN NULL
+       ELSE round(list_avg(list_transform(regexp_extract_all(experience, '[0-9]+\.?[0-9]*'),
+                                          lambda x: x::DOUBLE)), 1)
+  END AS experience_years
+FROM raw_listings
+"""
