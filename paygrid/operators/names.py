@@ -101,34 +101,3 @@ def near_duplicate_names(names: DataFrame, threshold: float = DEFAULT_THRESHOLD)
     return pairs.filter(F.col("a") < F.col("b")).select(
         F.col("a").alias("name_a"), F.col("b").alias("name_b"), "ratio"
     )
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every vertex of an undirected graph with the smallest vertex of
-    its component, by iterated minimum-label propagation.
-
-    Each round joins the current labels to the edges and takes the minimum
-    per vertex; labels are checkpointed every round so the lineage stays
-    short. It stops when no label changes (at most the graph diameter).
-    """
-    both = edges.select(F.col("src"), F.col("dst")).unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    both = both.checkpoint(eager=True)
-    labels = both.groupBy(F.col("src").alias("v")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("label")
-    ).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        spread = both.join(labels.withColumnRenamed("v", "src"), "src").select(
-            F.col("dst").alias("v"), "label"
-        )
-        updated = (
-            labels.unionByName(spread).groupBy("v").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "v").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels

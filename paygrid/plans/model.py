@@ -195,7 +195,7 @@ def company_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employer_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of likely spellings of one employer (connected components)."""
-    from paygrid.operators.names import connected_components
+    from paygrid.operators.components import connected_components
 
     pairs = materialize(company_near_duplicates(spark, data_dir))
     labels = connected_components(pairs.select(F.col("name_a").alias("src"), F.col("name_b").alias("dst")))

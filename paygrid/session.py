@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -19,9 +20,9 @@ RECOMMENDED_CONF = {
 }
 
 
-# Heap of a local (single-JVM) session; on a cluster executors are sized by
-# the deployment instead.
-LOCAL_DRIVER_MEMORY = "16g"
+# Heap of a local (single-JVM) session, small enough to leave room for Python
+# workers; on a cluster executors are sized by the deployment instead.
+LOCAL_DRIVER_MEMORY = "10g"
 
 
 def build_session(master: str = "local[*]", app_name: str = "paygrid", **conf: str) -> SparkSession:
@@ -36,11 +37,13 @@ def build_session(master: str = "local[*]", app_name: str = "paygrid", **conf: s
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage. Only when it is unset
-    (a local run) is a fresh local folder created and registered.
+    On a cluster this must be set to shared storage. Only a ``local[...]``
+    session without the setting gets a fresh local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="paygrid-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
@@ -61,3 +64,15 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df, purpose: str):
+    """Write a DataFrame to a new shared folder and return a scan of it.
+
+    Unlike a checkpoint, the scan tells the planner its size, so that a later
+    join broadcasts the table only when it is small and can otherwise split
+    hot keys.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from paygrid.operators.dedup import first_seen, identity_novelty, latest_per_key
 from paygrid.operators.market import experience_histogram, trimmed_market_mean
-from paygrid.operators.names import best_matches, connected_components, near_duplicate_names
+from paygrid.operators.components import connected_components
+from paygrid.operators.names import best_matches, near_duplicate_names
 from paygrid.operators.store import STORE_COLUMNS, read_store, upsert
 from paygrid.plans.ingest import batch_upsert_counts
 from paygrid.session import new_work_dir
@@ -137,3 +138,10 @@ def test_near_duplicates_and_clusters(spark):
     edges = spark.createDataFrame(sorted(pairs), "src string, dst string")
     labels = {r.v: r.label for r in connected_components(edges).collect()}
     assert labels["Acme Labzz"] == "Acme Labs" and labels["Linri Software."] == "Linri Software"
+
+
+def test_long_chains_end_in_one_component(spark):
+    edges = spark.createDataFrame([(f"n{i:04d}", f"n{i + 1:04d}") for i in range(150)] + [("y", "z")], "src string, dst string")
+    labels = {r.v: r.label for r in connected_components(edges).collect()}
+    assert len(labels) == 153
+    assert set(labels.values()) == {"n0000", "y"}
