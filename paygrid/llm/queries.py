@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paygrid.llm import licenses, line_rules, packing, passages, secrets, tokens, warc
+from paygrid.llm import licenses, line_rules, near_duplicates, packing, passages, quality, secrets, tokens, toxicity, warc
+from paygrid.llm.samples import fold
 from paygrid.session import new_work_dir
 from paygrid.sources.tables import read_table
 
@@ -60,6 +61,39 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """A model from the good documents and the unlabelled ones of two of three
+    folds; the third is held out to measure it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").where(fold("doc_id", 3) != 1)
+    labels = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    return quality.train_quality(docs.join(labels, "doc_id", "left_semi"), docs)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for each document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = quality.score_quality(docs, quality_model(spark, data_dir), output="score")
+    return scored.select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each document, from a model of four of five folds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where("toxic IS NOT NULL")
+    model = toxicity.train_toxicity(docs.where(fold("doc_id", 5) != 0).join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs, model, output="score")
+    return scored.select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of each document."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences, one row per sequence.
 
