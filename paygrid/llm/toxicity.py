@@ -4,7 +4,8 @@ Two zstandard dictionaries are built from labelled texts: one of ordinary
 words, and one that also holds the words that mark toxic texts. A window of a
 text that is toxic compresses shorter with the second. The differences of all
 windows of a text are summed up in a few measures, whose threshold is
-calibrated on labelled texts that the dictionaries have not seen.
+calibrated on labelled texts: each half of them is measured with dictionaries
+of the other half.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paygrid.llm.samples import bounded_sample
+from paygrid.session import store
 
 #: Most labelled rows that the dictionaries and the calibration are fitted on.
 SAMPLE_ROWS = 20_000
 WINDOW_WORDS = 12
 ORDINARY_WORDS = 3000
 TOXIC_WORDS = 2000
-#: A word marks toxic texts if this share of them holds it, and so many times the share of other texts.
+#: A word marks toxic texts if this many and this share of them hold it, and so many times the share of other texts.
+TOXIC_TEXTS = 5
 TOXIC_SHARE = 0.012
 TOXIC_LIFT = 30
 
@@ -88,40 +91,44 @@ def train_toxicity(
 ) -> ToxicityModel:
     """A model from labelled texts (label 1: toxic, 0: not, null: ignored).
 
-    At most about ``limit`` rows are used: half for the dictionaries, half for
-    the calibration. Words are counted by Spark; the driver gets the bounded
-    dictionaries and the measures of the second half. Copies of a text count
-    once. Without rows of both kinds every text scores 0.5.
+    At most about ``limit`` rows are used, and copies of a text count once.
+    Words are counted by Spark; the driver gets the bounded dictionaries and
+    the measures of the sample. Without rows of both kinds in both halves
+    every text scores 0.5.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label")).where(
         "label IN (0, 1) AND text IS NOT NULL"
     )
-    sample = bounded_sample(rows, "id", limit).dropDuplicates(["text", "label"])
-    half = F.pmod(F.xxhash64(F.lit("half"), "id"), F.lit(2))
-    words = F.array_distinct(F.split(F.lower("text"), r"[ \t-\r]+"))
-    first = sample.where(half == 0).select("label", words.alias("words")).persist()
-    totals = {r.label: r.n for r in first.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    counts = (
-        first.select("label", F.explode("words").alias("word"))
+    half = F.pmod(F.xxhash64(F.lit("half"), "text"), F.lit(2)).cast("int")
+    sample = store(bounded_sample(rows, "id", limit).dropDuplicates(["text", "label"]).withColumn("half", half), "labelled-sample")
+    kinds = [(h, y) for h in (0, 1) for y in (0, 1)]
+    texts = {(r.half, r.label): r["count"] for r in sample.groupBy("half", "label").count().collect()}
+    counts = store(
+        sample.select("half", "label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[ \t-\r]+"))).alias("word"))
         .where("word != ''")
         .groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("plain"))
+        .agg(*(F.count_if((F.col("half") == h) & (F.col("label") == y)).alias(f"n{h}{y}") for h, y in kinds)),
+        "word-counts",
     )
-    n_toxic, n_plain = totals.get(1, 0), totals.get(0, 0)
-    lift = F.col("toxic") * (n_plain + 1) > TOXIC_LIFT * (F.col("plain") + 0.5) * (n_toxic + 1)
-    marking = counts.where(lift & (F.col("toxic") >= max(2, TOXIC_SHARE * n_toxic))).orderBy(F.desc("toxic"), "word").limit(TOXIC_WORDS)
-    ordinary = counts.where(~lift & (F.length("word") > 3)).orderBy(F.desc("plain"), "word").limit(ORDINARY_WORDS)
-    model = ToxicityModel([r.word for r in ordinary.collect()], [r.word for r in marking.collect()])
-    first.unpersist()
+
+    def build(halves: tuple[int, ...]) -> ToxicityModel:
+        toxic, plain = (sum(F.col(f"n{h}{y}") for h in halves) for y in (1, 0))
+        n_toxic, n_plain = (sum(texts.get((h, y), 0) for h in halves) for y in (1, 0))
+        marks = (toxic >= max(TOXIC_TEXTS, TOXIC_SHARE * n_toxic)) & (toxic * (n_plain + 1) > TOXIC_LIFT * (plain + 0.5) * (n_toxic + 1))
+        marking = counts.where(marks).orderBy(toxic.desc(), "word").limit(TOXIC_WORDS)
+        ordinary = counts.where(~marks & (plain > 0) & (F.length("word") > 3)).orderBy(plain.desc(), "word").limit(ORDINARY_WORDS)
+        return ToxicityModel([r.word for r in ordinary.collect()], [r.word for r in marking.collect()])
+
+    model, others = build((0, 1)), [build((1,)), build((0,))]
 
     @F.pandas_udf("array<double>")
-    def measures(texts: pd.Series) -> pd.Series:
-        measure = model.measurer()
-        return pd.Series([measure(text) for text in texts])
+    def measures(texts: pd.Series, halves: pd.Series) -> pd.Series:
+        measure = [other.measurer() for other in others]
+        return pd.Series([measure[h](text) for text, h in zip(texts, halves)])
 
-    measured = sample.where(half == 1).select("label", measures("text").alias("m"), F.xxhash64("id", "text").alias("order")).collect()
+    measured = sample.select("label", measures("text", "half").alias("m"), F.xxhash64("id", "text").alias("order")).collect()
     measured.sort(key=lambda r: r.order)
-    if len({r.label for r in measured}) == 2:
+    if min(texts.get(kind, 0) for kind in kinds):
         model.calibrate(np.array([r.m for r in measured]), np.array([r.label for r in measured]))
     return model
 
