@@ -117,7 +117,8 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFr
     weights = store(members.groupBy("class").agg(F.sum("size").alias("weight")), "weights")
     members = store(members.join(weights, "class").select("band", "class", "weight"), "weighted-members")
     # One text for each class that may have a partner.
-    wanted = filled.join(weights.select("class"), "class", "left_semi").groupBy("class").agg(F.min("row_key").alias("row_key"))
+    first = store(filled.groupBy("class").agg(F.min("row_key").alias("row_key")), "first-of-class")
+    wanted = first.join(weights.select("class"), "class", "left_semi")
     texts = store(keyed.select("row_key", "text").join(store(wanted, "wanted"), "row_key").dropDuplicates(["class"]).select("class", "text"), "texts")
 
     links, labels, round_no = None, None, 0
