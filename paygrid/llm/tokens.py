@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+LATIN = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 #: Counts that a Python worker remembers, for words that come again.
 REMEMBERED = 400_000
 
@@ -82,7 +83,12 @@ class MergeCounter:
             raise ValueError("pieces hold unknown letters or span a word's end")
         # No merge crosses a word's end, nor a line break that no piece holds.
         apart = "" if "\n" in joined else "\n"
-        self.words = re.compile(f"{SPACE}*[^{SPACE}{apart}]+|{SPACE}+" + f"|{apart}" * bool(apart))
+        whole = f"{SPACE}*[^{SPACE}{apart}]+|{SPACE}+" + f"|{apart}" * bool(apart)
+        # Nor one between a Latin letter and a mark that no piece puts after one;
+        # cutting there lets "word," and "word." share the count of "word".
+        followers = {b for piece in self.ranks for a, b in zip(piece, piece[1:]) if re.match(LATIN, a)}
+        marks = re.escape("".join(c for c in "!#$%&*,.:;?|" if c not in followers))
+        self.words = re.compile(f"{SPACE}*{LATIN}+(?=[{marks}])|{whole}" if marks else whole)
         self.seen: dict[str, int] = {}
 
     def merged(self, word: str) -> int:
