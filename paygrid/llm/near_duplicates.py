@@ -25,6 +25,8 @@ from paygrid.session import store
 MIN_SIMILARITY = 75
 #: Members of a bucket that the others are compared with in each round after the first.
 CENTRES = 8
+#: Tables of keys with up to this many rows (about 30 MB) are broadcast; larger ones are shuffled.
+BROADCAST_ROWS = 400_000
 
 _SKETCH = T.StructType(
     [
@@ -68,9 +70,16 @@ def _similar(percent: int) -> Column:
     return similar
 
 
+def _small(keys: DataFrame) -> DataFrame:
+    """The keys, marked for a broadcast if they are few enough."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def _stars(members: DataFrame, round_no: int) -> DataFrame:
     """Candidate pairs (leaf, centre) from each bucket that still holds several
-    groups. Members in many full buckets are typical and make good centres."""
+    groups. Members in many full buckets are typical and make good centres.
+    The group of the most typical member is the bucket's main one; after the
+    first round only members outside of it look for further links."""
     if round_no == 0:
         orders = [F.struct("weight", "class")]
     else:
@@ -80,23 +89,23 @@ def _stars(members: DataFrame, round_no: int) -> DataFrame:
         ]
     centres = members.groupBy("band").agg(
         F.array_distinct(F.array(*(F.max_by(F.struct("class", "label"), order) for order in orders))).alias("centres"),
+        F.max_by("label", F.struct("weight", "class")).alias("main"),
         F.min("label").alias("low"),
         F.max("label").alias("high"),
     )
-    centres = store(centres.where("low != high").select("band", "centres"), "centres")
-    return (
-        members.select("band", F.col("class").alias("leaf"), "label")
-        .join(centres, "band")
-        .select("leaf", "label", F.explode("centres").alias("centre"))
-        .where("label != centre.label")
-        .select("leaf", F.col("centre.class").alias("centre"))
-        .distinct()
-    )
+    centres = store(centres.where("low != high").select("band", "centres", "main"), "centres")
+    pairs = members.select("band", F.col("class").alias("leaf"), "label").join(centres, "band")
+    if round_no:
+        pairs = pairs.where("label != main")
+    others = F.transform(F.filter("centres", lambda centre: centre["label"] != F.col("label")), lambda centre: centre["class"])
+    # A class is in one bucket for each band at most, so its list is short.
+    found = pairs.groupBy("leaf").agg(F.array_distinct(F.flatten(F.collect_list(others))).alias("centres"))
+    return store(found.select("leaf", F.explode("centres").alias("centre")), "candidates")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough, as edges."""
-    leaves = pairs.join(texts.select(F.col("class").alias("leaf"), F.col("text").alias("leaf_text")), "leaf")
+    leaves = _small(pairs).join(texts.select(F.col("class").alias("leaf"), F.col("text").alias("leaf_text")), "leaf")
     both = leaves.join(texts.select(F.col("class").alias("centre"), F.col("text").alias("centre_text")), "centre")
     return both.where(_similar(percent)("leaf_text", "centre_text")).select(F.col("leaf").alias("src"), F.col("centre").alias("dst"))
 
@@ -119,7 +128,7 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFr
     # One text for each class that may have a partner.
     first = store(filled.groupBy("class").agg(F.min("row_key").alias("row_key")), "first-of-class")
     wanted = first.join(weights.select("class"), "class", "left_semi")
-    texts = store(keyed.select("row_key", "text").join(store(wanted, "wanted"), "row_key").dropDuplicates(["class"]).select("class", "text"), "texts")
+    texts = store(keyed.select("row_key", "text").join(_small(store(wanted, "wanted")), "row_key").dropDuplicates(["class"]).select("class", "text"), "texts")
 
     links, labels, round_no = None, None, 0
     while True:
