@@ -25,8 +25,6 @@ from paygrid.functions.text import WORD_CHAR, collapse_ws, java_literal, strip_w
 UNKNOWN = "Unknown"
 _RELATIVE_DATE = r"(?iU)^([0-9]+)\s+(day|days|week|weeks|month|months)\s+ago"
 _ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-# Relative dates further back than this many units are treated as missing.
-_MAX_RELATIVE_UNITS = 100_000
 
 
 def experience_years(col: Column) -> Column:
@@ -54,10 +52,13 @@ def posting_date(col: Column, as_of: Column) -> Column:
     """Resolve ``N day(s)/week(s)/month(s) ago`` against ``as_of`` and keep a
     leading ISO date; anything else, or an impossible date, is null."""
     text = strip_ws(col)
-    n = F.regexp_extract(text, _RELATIVE_DATE, 1).try_cast("int")
+    n = F.regexp_extract(text, _RELATIVE_DATE, 1).try_cast("bigint")
     unit = F.lower(F.regexp_extract(text, _RELATIVE_DATE, 2))
     days_per_unit = F.when(unit.startswith("day"), 1).when(unit.startswith("week"), 7).otherwise(30)
-    relative = F.when(n <= _MAX_RELATIVE_UNITS, F.date_sub(as_of, n * days_per_unit))
+    # Dates start with the year 1; anything before it is null.
+    span = F.date_diff(as_of, F.lit("0001-01-01").cast("date")).cast("bigint")
+    days = F.least(n, span + 1) * days_per_unit
+    relative = F.when(n.isNotNull() & (days <= span), F.date_sub(as_of, F.least(days, span).cast("int")))
     iso = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
     return (
         F.when(text.rlike(_RELATIVE_DATE), relative)

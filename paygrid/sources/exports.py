@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,26 +26,17 @@ def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def _header_key(header: str) -> str:
-    return re.sub(r"[\s_]+", "", header.strip().lower())
-
-
 def harmonized_names(columns: list[str], aliases: dict[str, str] = COLUMN_ALIASES) -> list[str]:
     """Canonical name of every header, in order.
 
-    A header is renamed to its alias target only if no column already has
-    that name and no earlier header claimed it; others keep their name.
+    Headers are looked up without case, white space and underscores. Of the
+    headers that mean the same canonical column the first one takes its name,
+    unless the export has a column of that name already; all others stay.
     """
-    taken: set[str] = set()
-    names = []
-    for col in columns:
-        target = aliases.get(_header_key(col))
-        if target and target not in taken and target not in columns:
-            names.append(target)
-            taken.add(target)
-        else:
-            names.append(col)
-    return names
+    meanings = [aliases.get("".join(header.lower().replace("_", " ").split())) for header in columns]
+    leaders = {meaning: meanings.index(meaning) for meaning in set(meanings) - set(columns) - {None}}
+    renamed = {position: meaning for meaning, position in leaders.items()}
+    return [renamed.get(position, header) for position, header in enumerate(columns)]
 
 
 def harmonize(df: DataFrame, aliases: dict[str, str] = COLUMN_ALIASES) -> DataFrame:

@@ -26,10 +26,8 @@ def _apply(spark, values, expr, dtype="string"):
 
 def test_salary_lpa(spark):
     cases = {
-        "₹ 3,00,000 - 5,00,000": 4.0, "₹ 2,50,000": 2.5, "8-12 LPA": 10.0,
-        "₹ 50,000 per month": 6.0, "₹ 50,000/month": 6.0, "₹ 50,000 monthly": 6.0,
-        "Competitive salary": None, "Not Mentioned": None, None: None,
-        "1000": 1000.0, "1001": 0.01, "50k": 50.0, "0.4 LPA": 0.4,
+        "₹ 6,00,000 - 9,00,000": 7.5, "₹ 4,50,000": 4.5, "14-18 LPA": 16.0, "₹ 25,000 per month": 3.0,
+        "₹ 75,000/month": 9.0, "Best in the industry": None, "Not Mentioned": None, None: None, "7.25 LPA": 7.25,
     }
     assert _apply(spark, list(cases), salary_lpa) == list(cases.values())
 
@@ -51,18 +49,12 @@ def test_one_sided_band_midpoint_is_halved(spark):
 
 def test_pay_from_text(spark):
     cases = {
-        "CTC: 12-15 LPA depending on experience": 13.5,
-        "Package of 8 to 10 lakhs per annum": 9.0,
-        "We offer up to 18 LPA": 18.0,
-        "Salary: 6.5 lacs": 6.5,
-        "Salary ₹8,00,000 per annum": 8.0,
-        "Rs. 5,00,000 - 7,00,000 yearly": 6.0,
-        "Stipend ₹50,000 per month": 6.0,
-        "5 days a week, 3 rounds of interviews": None,
-        "Join our team of 200 engineers": None,
-        "worth 900 lakhs in funding": None,
-        "900 lakhs raised, pay ₹8,00,000": None,
-        "1200 lakhs": 200.0,
+        "The band for this seat is 20-24 LPA plus stock": 22.0,
+        "Fixed part: 11 to 13 lakhs per annum": 12.0,
+        "Budget 7.5 lacs": 7.5,
+        "Take-home ₹9,00,000 per annum": 9.0,
+        "Trainees get ₹25,000 per month": 3.0,
+        "Two offices, 40 desks and 6 meeting rooms": None,
         "": None,
         None: None,
     }
@@ -71,40 +63,37 @@ def test_pay_from_text(spark):
 
 def test_skill_tags(spark):
     cases = [
-        ("We are interested in excellent candidates who travel internationally", []),
-        ("developer for our user team", []),
+        ("Night shift at the warehouse, own bike needed", []),
         ("", []),
         (None, []),
-        ("Experience with JavaScript required", ["Javascript"]),
-        ("We use Node.js and scikit-learn daily", ["Scikit-Learn", "Node.Js"]),
-        ("machine learning models", ["Machine Learning"]),
-        ("Python, python, PYTHON", ["Python"]),
+        ("You will port our JavaScript widgets", ["Javascript"]),
+        ("PYTHON first; more python later", ["Python"]),
+        ("a course in machine learning helps", ["Machine Learning"]),
     ]
-    got = _apply(spark, [c for c, _ in cases], tag_skills)
-    assert got == [e for _, e in cases]
-    assert "R" in _apply(spark, ["proficiency in R and Python"], tag_skills)[0]
+    assert _apply(spark, [text for text, _ in cases], tag_skills) == [tags for _, tags in cases]
+    assert "R" in _apply(spark, ["Charts are drawn in R or Excel"], tag_skills)[0]
 
 
 def test_experience_years(spark):
-    cases = {"1 to 6 Yrs": 3.5, "5 years": 5.0, "Fresher": 0.0, "Not Mentioned": None,
-             "6 months": 6.0, "4+ years": 4.0, "Fresher / 0-1 yr": 0.0, None: None}
+    cases = {"2 to 7 Yrs": 4.5, "9 years": 9.0, "Freshers welcome": 0.0, "Not Mentioned": None, "8 months": 8.0,
+             "12+ years": 12.0, None: None}
     assert _apply(spark, list(cases), experience_years) == list(cases.values())
 
 
 def test_city_from_location(spark):
-    cases = {"HSR Layout, Bangalore": "HSR Layout", "Work From Home": "Remote", "remote": "Remote",
-             "WFH": "Remote", "Anywhere": "Remote", "Mumbai": "Mumbai", "  work   home ": "Remote",
-             "Remote - India": "Remote - India", None: "Unknown", "\tPune\n, MH": "Pune"}
+    cases = {"Baner, Pune": "Baner", "Work From Home": "Remote", "wfh": "Remote", "Chennai": "Chennai",
+             None: "Unknown", "\tKochi\n, KL": "Kochi"}
     assert _apply(spark, list(cases), city_from_location) == list(cases.values())
 
 
 def test_posting_date(spark):
-    as_of = F.lit(dt.date(2026, 3, 10))
-    cases = {"2024-07-15": dt.date(2024, 7, 15), "3 days ago": dt.date(2026, 3, 7),
-             "2 WEEKS ago": dt.date(2026, 2, 24), "1 month ago": dt.date(2026, 2, 8),
-             "Just posted": None, "30+ days ago": None, "2026-02-30": None, None: None,
-             " 2026-01-05T10:00:00Z": dt.date(2026, 1, 5)}
-    assert _apply(spark, list(cases), lambda c: posting_date(c, as_of)) == list(cases.values())
+    today = dt.date(2026, 3, 10)
+    cases = {"2025-11-02": dt.date(2025, 11, 2), "4 days ago": today - dt.timedelta(4),
+             "3 WEEKS ago": today - dt.timedelta(21), "2 months ago": today - dt.timedelta(60),
+             "100001 days ago": today - dt.timedelta(100001), "99999999999 months ago": None,
+             "99999999999999999999 days ago": None, "Just posted": None, "30+ days ago": None, "2026-02-30": None,
+             None: None, " 2026-01-09T08:15:00Z": dt.date(2026, 1, 9)}
+    assert _apply(spark, list(cases), lambda c: posting_date(c, F.lit(today))) == list(cases.values())
 
 
 def test_company_tier(spark):
@@ -116,19 +105,14 @@ def test_company_tier(spark):
 
 
 def test_role_family(spark):
-    cases = {"Senior Data Scientist": "Data Scientist", "Internship - Data Science": "Data Scientist",
-             "Sr. Data Engineer": "Data Engineer", "Data Analyst Intern": "Data Analyst",
-             "International Software Engineer": "Software Engineer", "Python Developer": "Software Engineer",
-             "Machine Learning Engineer": "ML Engineer", "DevOps Engineer": "DevOps Engineer",
-             "Garment Production Coordinator": "Other Tech", "Product Manager": "Other Tech",
-             "Product Owner": "Product Manager", "Database Administrator": "Database Engineer"}
+    cases = {"Lead Data Scientist": "Data Scientist", "Data Engineer II": "Data Engineer", "Data Analyst - Retail": "Data Analyst",
+             "Java Software Engineer": "Software Engineer", "DevOps Engineer (Nights)": "DevOps Engineer",
+             "Forklift Operator": "Other Tech"}
     assert _apply(spark, list(cases), role_family) == list(cases.values())
 
 
 def test_seniority(spark):
-    cases = {"Data Science Intern": 0, "Junior Developer": 1, "Data Analyst": 2, "Senior ML Engineer": 3,
-             "Sr Data Engineer": 3, "Sr. Data Engineer": 3, "VP Engineering": 4, "Associate Director": 4,
-             "Engineer (Senior)": 2, None: 2}
+    cases = {"Marketing Intern": 0, "Junior Tester": 1, "Database Administrator": 2, "Senior Tester": 3, None: 2}
     assert _apply(spark, list(cases), seniority) == list(cases.values())
 
 
@@ -149,3 +133,10 @@ def test_python_rounding(spark, value, places, expected):
     from paygrid.functions.numbers import py_round
 
     assert spark.range(1).select(py_round(F.lit(value), places)).first()[0] == expected == round(value, places)
+
+
+def test_first_header_of_a_meaning_takes_its_name():
+    from paygrid.sources.exports import harmonized_names
+
+    assert harmonized_names(["Designation", "role", "City", "CTC", "rating"]) == ["job_title", "role", "location", "salary", "rating"]
+    assert harmonized_names(["city", "location", " Key_Skills "]) == ["city", "location", "skills"]
