@@ -171,6 +171,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = MIN_SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group, and one of rows that repeat it."""
-    kept = store(_groups(docs, id_col, text_col, percent).where("kept").select(F.col("row_key").alias("_row_key")).distinct(), "kept-rows")
-    keyed = docs.withColumn("_row_key", _row_key(id_col, text_col))
-    return keyed.join(kept, "_row_key").dropDuplicates(["_row_key"]).select(docs.columns)
+    kept = _groups(docs, id_col, text_col, percent).where("kept").groupBy(F.col("row_key").alias("_row_key"))
+    kept = store(kept.agg((F.count("*") > 1).alias("_repeated")), "kept-rows")
+    found = docs.withColumn("_row_key", _row_key(id_col, text_col)).join(_small(kept), "_row_key")
+    if not kept.where("_repeated").limit(1).count():
+        return found.select(docs.columns)
+    once = found.where("_repeated").dropDuplicates(["_row_key"])
+    return found.where("NOT _repeated").unionByName(once).select(docs.columns)
