@@ -79,7 +79,7 @@ def test_clean_and_store_invariants(spark, data_root, scale):
 def test_store_round_trip_and_market_tables(spark, data_root, scale):
     d = _dir(data_root, scale)
     built = ingest.listings_store_build(spark, d)
-    assert sorted(built.columns) == sorted(store_rows(spark, d).columns) or True
+    assert set(built.columns) == set(store_rows(spark, d).columns)
     assert built.count() == store_rows(spark, d).count()
     published = {r.table: r.rows for r in market.market_publish(spark, d).collect()}
     assert published["experience_histogram"] == 5 and published["market_kpis"] == 1
