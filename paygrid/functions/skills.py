@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from paygrid.dictionaries import SKILL_TERMS
 from paygrid.functions.text import WORD_CHAR, java_literal
 
-# Characters whose case folding Java's lower() does not share with regex
-# case-insensitive matching; mapped first so the substring pre-check is exact.
-_FOLD_FROM, _FOLD_TO = "ſKİ", "ski"
+# Characters that match s, k and i when case is ignored, but that lower() keeps
+# or turns into something else.
+_FOLD_FROM, _FOLD_TO = "ſKİı", "skii"
+
+_BETWEEN_WORDS = WORD_CHAR.replace("[", "[^", 1) + "+"
 
 
 def skill_label(term: str) -> str:
@@ -19,23 +21,27 @@ def skill_label(term: str) -> str:
 
 
 def skill_pattern(term: str) -> str:
-    """Case-insensitive whole-word pattern of a term (no word character on
+    """Whole-word pattern of a term in lower-cased text (no word character on
     either side, in the Unicode sense)."""
-    return "(?iu)(?<!" + WORD_CHAR + ")" + java_literal(term) + "(?!" + WORD_CHAR + ")"
+    return "(?<!" + WORD_CHAR + ")" + java_literal(term) + "(?!" + WORD_CHAR + ")"
 
 
 def tag_skills(text: Column, terms: list[str] | None = None) -> Column:
     """Labels of the dictionary terms named in the text, in dictionary order.
 
-    A cheap substring test on the lower-cased text guards each regular
-    expression, so long descriptions are scanned by a regex only for the
-    terms they can contain.
+    The lower-cased text is split into words once, and terms of one word are
+    looked up among them. Only terms with a space, dot or hyphen are searched
+    by a regular expression, in texts that a substring test lets through.
     """
     terms = SKILL_TERMS if terms is None else terms
     folded = F.lower(F.translate(text, _FOLD_FROM, _FOLD_TO))
-    labels = [
-        F.when(folded.contains(term) & text.rlike(skill_pattern(term)), F.lit(skill_label(term)))
-        for term in terms
-    ]
-    seen = F.array_distinct(F.array_compact(F.array(*labels)))
-    return F.when(text.isNull(), F.array().cast("array<string>")).otherwise(seen)
+    compound = [term for term in terms if not term.isalnum()]
+    phrases = [F.when(folded.contains(term) & folded.rlike(skill_pattern(term)), F.lit(term)) for term in compound]
+    named = F.split(folded, _BETWEEN_WORDS)
+    if phrases:
+        named = F.concat(named, F.array_compact(F.array(*phrases)))
+    # The first argument's order is kept.
+    found = F.array_intersect(F.array(*map(F.lit, terms)), named)
+    labels = F.create_map(*(F.lit(part) for term in dict.fromkeys(terms) for part in (term, skill_label(term))))
+    seen = F.array_distinct(F.transform(found, lambda term: F.element_at(labels, term)))
+    return F.coalesce(seen, F.array().cast("array<string>"))

@@ -174,9 +174,15 @@ def check_required_columns(df: DataFrame) -> None:
 
 
 def quality_audit(prepared: DataFrame) -> DataFrame:
-    """One-row audit of a clean listing table and the rows it dropped."""
+    """One-row audit of a clean listing table and the rows it dropped.
+
+    The job fails if a required column is absent or null in a clean row.
+    """
     check_required_columns(prepared)
-    return prepared.agg(*audit_metrics(prepared)).withColumn("passed", F.col("missing_required") == 0)
+    failed = F.raise_error(F.format_string("%d clean rows lack a required value", F.col("missing_required")))
+    return prepared.agg(*audit_metrics(prepared)).withColumn(
+        "passed", F.when(F.col("missing_required") == 0, F.lit(True)).otherwise(failed.cast("boolean"))
+    )
 
 
 def listing_filter_report(raw: DataFrame) -> DataFrame:
