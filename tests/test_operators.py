@@ -140,6 +140,20 @@ def test_near_duplicates_and_clusters(spark):
     assert labels["Acme Labzz"] == "Acme Labs" and labels["Linri Software."] == "Linri Software"
 
 
+def test_random_names_match_brute_force(spark):
+    draw = random.Random(5)
+    names = {"".join(draw.choice("abc ") for _ in range(draw.randint(1, 16))) for _ in range(220)}
+    for name in sorted(names)[:120]:
+        at = draw.randrange(len(name))
+        names.add(name[:at] + draw.choice("abc") + name[at + draw.randint(0, 1):])
+    df = spark.createDataFrame([(n,) for n in sorted(names)], "name string")
+    for threshold in (0.6, 0.85):
+        pairs = {(r.name_a, r.name_b) for r in near_duplicate_names(df, threshold).collect()}
+        brute = {(a, b) for a in names for b in names if a < b
+                 and difflib.SequenceMatcher(None, a, b, autojunk=False).ratio() >= threshold}
+        assert pairs == brute
+
+
 def test_long_chains_end_in_one_component(spark):
     edges = spark.createDataFrame([(f"n{i:04d}", f"n{i + 1:04d}") for i in range(150)] + [("y", "z")], "src string, dst string")
     labels = {r.v: r.label for r in connected_components(edges).collect()}
