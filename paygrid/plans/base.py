@@ -25,10 +25,15 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing store's rows: newest clean row per posting key.
+    """The listing store's rows: newest clean row per posting key."""
+    return latest_per_key(clean_rows(spark, data_dir))
 
-    Descriptions are left out before the first shuffle: they are most of a
-    row's bytes, and no statistic or model reads them.
+
+def store_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's rows without their descriptions, for statistics and models.
+
+    Descriptions are most of a row's bytes, so they are left out before the
+    first shuffle.
     """
     raw = read_table(spark, data_dir, "raw_listings").drop("description")
     return latest_per_key(clean_listings(first_seen(raw)))

@@ -15,7 +15,7 @@ from paygrid.functions.pay import pay_from_text, salary_lpa
 from paygrid.functions.skills import tag_skills
 from paygrid.operators import cleaning
 from paygrid.operators.dedup import first_seen, identity_novelty
-from paygrid.plans.base import prepared_listings, raw_history, store_rows
+from paygrid.plans.base import prepared_listings, raw_history, store_facts
 from paygrid.session import new_work_dir
 from paygrid.sources.tables import read_table
 
@@ -95,7 +95,7 @@ def dedup_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store_rows(spark, data_dir).select(
+    return store_facts(spark, data_dir).select(
         "ingest_seq", "batch_id", "job_title", "company", "city", "date_posted", "salary_lpa", "experience_years"
     )
 

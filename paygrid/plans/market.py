@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paygrid.operators import market
-from paygrid.plans.base import store_rows
+from paygrid.plans.base import store_facts
 from paygrid.sources.tables import read_table
 
 
@@ -15,7 +15,7 @@ def _store(spark: SparkSession, data_dir: str) -> DataFrame:
     times (counts, quartiles, means), so it is not recomputed per use."""
     from paygrid.session import materialize
 
-    return materialize(store_rows(spark, data_dir))
+    return materialize(store_facts(spark, data_dir))
 
 
 def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from paygrid.operators import features as feat
 from paygrid.operators import training
 from paygrid.operators.dedup import first_seen
 from paygrid.operators.market import trimmed_rows
-from paygrid.plans.base import store_rows
+from paygrid.plans.base import store_facts
 from paygrid.plans.ingest import external_rows
 from paygrid.session import materialize, new_work_dir
 from paygrid.sources.tables import read_table
@@ -41,7 +41,7 @@ class ModelInputs:
 def model_inputs(spark: SparkSession, data_dir: str) -> ModelInputs:
     """Build the model table once: store plus imported rows, split by row id,
     fenced with the fence fitted on training rows."""
-    store = materialize(store_rows(spark, data_dir))
+    store = materialize(store_facts(spark, data_dir))
     table = materialize(feat.holdout_split(feat.model_table(store, external_rows(spark, data_dir))))
     fence = feat.fit_fence(table.filter(F.col("split") == "train"))
     fence_value = table.select(fence).first()[0]
@@ -98,22 +98,22 @@ def skill_multihot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seniority_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = store_rows(spark, data_dir)
+    store = store_facts(spark, data_dir)
     return store.select("ingest_seq", seniority(F.col("job_title")).alias("seniority"))
 
 
 def role_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = store_rows(spark, data_dir)
+    store = store_facts(spark, data_dir)
     return store.select("ingest_seq", role_family(F.col("job_title")).alias("role_family"))
 
 
 def metro_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = store_rows(spark, data_dir)
+    store = store_facts(spark, data_dir)
     return store.select("ingest_seq", metro(F.col("city")).alias("metro"))
 
 
 def numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = store_rows(spark, data_dir)
+    store = store_facts(spark, data_dir)
     return feat.numeric_features(store).select("ingest_seq", "tier", "years", "years_x_seniority", "years_sq")
 
 
@@ -147,7 +147,7 @@ def metrics_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_pay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay quartiles and 90th percentile per role family from mergeable
     quantile sketches (fixed memory per group, however hot the group)."""
-    store = store_rows(spark, data_dir)
+    store = store_facts(spark, data_dir)
     q = F.percentile_approx("salary_lpa", [0.25, 0.5, 0.75, 0.9], 10000)
     stats = (
         store.filter(F.col("salary_lpa").isNotNull())
@@ -161,7 +161,7 @@ def pay_by_family_metro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trimmed pay per role family and metro, groups of at least 3 rows."""
     from paygrid.functions.numbers import exact_mean
 
-    kept = trimmed_rows(materialize(store_rows(spark, data_dir)))
+    kept = trimmed_rows(materialize(store_facts(spark, data_dir)))
     stats = kept.groupBy(
         role_family(F.col("job_title")).alias("role_family"), metro(F.col("city")).alias("metro")
     ).agg(
@@ -175,7 +175,7 @@ def pay_by_family_metro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_posting_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings and median pay per posting week (Monday) and role family."""
-    store = store_rows(spark, data_dir).filter(F.col("date_posted").isNotNull())
+    store = store_facts(spark, data_dir).filter(F.col("date_posted").isNotNull())
     week = F.date_trunc("week", F.col("date_posted")).cast("date")
     return (
         store.groupBy(week.alias("week_start"), role_family(F.col("job_title")).alias("role_family"))
@@ -188,7 +188,7 @@ def company_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of stored employer names similar enough to be one employer."""
     from paygrid.operators.names import near_duplicate_names
 
-    store = store_rows(spark, data_dir)
+    store = store_facts(spark, data_dir)
     names = store.select(F.col("company").alias("name")).filter(F.col("name") != "Unknown").distinct()
     return near_duplicate_names(materialize(names))
 

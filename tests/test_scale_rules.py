@@ -12,13 +12,13 @@ from paygrid.functions.skills import tag_skills
 from paygrid.operators import training
 from paygrid.operators.cleaning import quality_audit
 from paygrid.operators.market import top_cities
-from paygrid.plans.base import store_rows
+from paygrid.plans.base import store_facts
 
 
 def test_statistics_never_read_descriptions(spark, data_root):
     printed = io.StringIO()
     with contextlib.redirect_stdout(printed):
-        top_cities(store_rows(spark, os.path.join(data_root, "sf0.001"))).explain("formatted")
+        top_cities(store_facts(spark, os.path.join(data_root, "sf0.001"))).explain("formatted")
     assert "job_title" in printed.getvalue()
     assert "description" not in printed.getvalue()
 
