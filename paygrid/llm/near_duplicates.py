@@ -2,14 +2,19 @@
 
 Texts with equal shingle sets form one class, so copies cost one comparison
 at most. Classes that share a band of their MinHash signature land in one
-bucket. A bucket doesn't compare all pairs: its most typical members are
-compared with the others, which forms stars. Candidates are confirmed on their
-full shingle sets. Classes left apart meet other members of their buckets in
-further rounds, until a round links nothing new.
+bucket. Its most typical member is first compared with the others, which forms
+stars and joins most groups cheaply. Where a bucket still holds several groups,
+every link between them is then found: small buckets compare all members that
+are apart, and members of large ones meet on their rarest shingles, which two
+similar sets can't avoid sharing. Candidates are confirmed on their full
+shingle sets.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,8 +28,12 @@ from paygrid.session import store
 
 #: Least similarity of two linked texts, in percent of the union of their shingles.
 MIN_SIMILARITY = 75
-#: Members of a bucket that the others are compared with in each round after the first.
-CENTRES = 8
+#: Buckets with up to this many members compare all that are apart.
+SMALL_BUCKET = 16
+#: Counters for how many texts hold a shingle; shingles that share one only look more common.
+COUNTERS = 1 << 20
+#: Set sizes within this factor form one size class.
+SIZE_STEP = 1.03
 #: Tables of keys with up to this many rows (about 30 MB) are broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 400_000
 
@@ -75,32 +84,113 @@ def _small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
-def _stars(members: DataFrame, round_no: int) -> DataFrame:
-    """Candidate pairs (leaf, centre) from each bucket that still holds several
-    groups. Members in many full buckets are typical and make good centres.
-    The group of the most typical member is the bucket's main one; after the
-    first round only members outside of it look for further links."""
-    if round_no == 0:
-        orders = [F.struct("weight", "class")]
-    else:
-        orders = [
-            F.struct(F.col("weight") * F.pmod(F.xxhash64("class", F.lit(round_no), F.lit(k)), F.lit(1000)), "class")
-            for k in range(CENTRES)
-        ]
-    centres = members.groupBy("band").agg(
-        F.array_distinct(F.array(*(F.max_by(F.struct("class", "label"), order) for order in orders))).alias("centres"),
-        F.max_by("label", F.struct("weight", "class")).alias("main"),
-        F.min("label").alias("low"),
-        F.max("label").alias("high"),
-    )
-    centres = store(centres.where("low != high").select("band", "centres", "main"), "centres")
-    pairs = members.select("band", F.col("class").alias("leaf"), "label").join(centres, "band")
-    if round_no:
-        pairs = pairs.where("label != main")
-    others = F.transform(F.filter("centres", lambda centre: centre["label"] != F.col("label")), lambda centre: centre["class"])
-    # A class is in one bucket for each band at most, so its list is short.
-    found = pairs.groupBy("leaf").agg(F.array_distinct(F.flatten(F.collect_list(others))).alias("centres"))
-    return store(found.select("leaf", F.explode("centres").alias("centre")), "candidates")
+def _stars(members: DataFrame) -> DataFrame:
+    """Candidate pairs (leaf, centre): each bucket's most typical member, which
+    is in many full buckets, with the others."""
+    centres = store(members.groupBy("band").agg(F.max_by("class", F.struct("weight", "class")).alias("centre")), "centres")
+    pairs = members.select("band", F.col("class").alias("leaf")).join(centres, "band").where("leaf != centre")
+    return store(pairs.select("leaf", "centre").distinct(), "candidates")
+
+
+def _between(rows: DataFrame, key: str, possible: Column | None = None) -> DataFrame:
+    """All pairs (leaf, centre) of classes that share a key but no label, and
+    are ``possible``; there the leaf's columns begin with leaf_.
+
+    The most frequent label of a key is its main one. Its members are only
+    compared with those outside of it, so a large group costs no square.
+    """
+    counted = rows.groupBy(key, "label").agg(F.count("*").alias("n"))
+    mixed = counted.groupBy(key).agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
+    rows = store(rows.join(mixed.where("labels > 1").select(key, "main"), key), "mixed-keys")
+    leaves = rows.where("label != main").select(key, *(F.col(c).alias(f"leaf_{c}") for c in rows.columns if c not in (key, "main")))
+    apart = F.expr("label != leaf_label AND (label = main OR leaf_class < class)")
+    pairs = leaves.join(rows, key).where(apart if possible is None else apart & possible)
+    return pairs.select(F.col("leaf_class").alias("leaf"), F.col("class").alias("centre")).distinct()
+
+
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """About how many of the texts hold a shingle, by its lowest bits; never too few."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, dtype=np.int32)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(total, (shingle_set(text) % np.uint64(COUNTERS)).astype(np.int64), 1)
+        yield pd.DataFrame({"counts": [total.tobytes()]})
+
+    parts = texts.select("text").mapInPandas(count, "counts binary").rdd
+    return parts.map(lambda row: np.frombuffer(row["counts"], dtype=np.int32)).treeReduce(np.add)
+
+
+def rare_keys(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of which two sets share at least one if they are similar enough,
+    the place of each key's shingle in the order, and whether the key is of the
+    set's own size class.
+
+    With all shingles in one order, two sets of sizes m <= n that have c in
+    common share one among the first n - c + 1 of the larger set and the first
+    m - c + 1 of the smaller. Similar sets have c >= p (m + n) / (100 + p), so
+    a set gives its first shingles for each size class that the smaller set can
+    be in. The order puts rare shingles first, so few other sets share them.
+    """
+    size = len(shingles)
+    rarity = counts[(shingles % np.uint64(len(counts))).astype(np.int64)]
+    order = np.lexsort((shingles, rarity))
+    shingles, rarity = shingles[order], rarity[order]
+    least = max(1, -(-percent * size // 100))
+    keys, places = [], []
+    for step in range(_size_class(least), _size_class(size) + 1):
+        smaller = max(least, math.floor(SIZE_STEP**step))
+        common = max(1, -(-percent * (smaller + size) // (100 + percent)))
+        first = shingles[: max(0, size - common + 1)]
+        # A shingle that no other text holds can't be shared.
+        shared = np.flatnonzero(rarity[: len(first)] > 1)
+        keys.append(mix(first[shared] ^ np.uint64(step)))
+        places.append(shared)
+    homes = np.arange(sum(map(len, keys))) >= sum(map(len, keys[:-1]))
+    return np.concatenate(keys), np.concatenate(places), homes
+
+
+def _size_class(size: int) -> int:
+    return math.floor(math.log(size) / math.log(SIZE_STEP) + 1e-9)
+
+
+def _sharing_rare(texts: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (leaf, centre) that hold every link between the texts of
+    different labels."""
+    counts = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts))
+
+    @F.pandas_udf("size long, keys array<long>, places array<long>, homes array<boolean>")
+    def rare(column: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in column:
+            shingles = shingle_set(text)
+            keys, places, homes = rare_keys(shingles, counts.value, percent)
+            rows.append((len(shingles), keys.view(np.int64), places, homes))
+        return pd.DataFrame(rows, columns=["size", "keys", "places", "homes"])
+
+    found = texts.select("class", "label", rare("text").alias("rare"))
+    found = found.select("class", "label", "rare.size", F.inline(F.arrays_zip("rare.keys", "rare.places", "rare.homes")).alias("key", "place", "home"))
+    # What stands before the first common shingle of both sets isn't common.
+    common = F.ceil(percent * (F.col("size") + F.col("leaf_size")) / (100 + percent) - 1e-6)
+    possible = (F.col("size") - F.col("place") >= common) & (F.col("leaf_size") - F.col("leaf_place") >= common)
+    found = store(found, "rare-shingles")
+    # Sets only meet in the size class of the smaller one.
+    home = found.where("home").select("key").distinct()
+    return _between(found.join(home, "key", "left_semi").drop("home"), "key", possible)
+
+
+def _remaining(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (leaf, centre) that hold every link between the groups
+    of a bucket."""
+    mixed = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    members = store(members.join(mixed.select("band"), "band", "left_semi"), "mixed-buckets")
+    pairs = _between(members.where(F.col("size") <= SMALL_BUCKET).select("band", "class", "label"), "band")
+    crowd = store(members.where(F.col("size") > SMALL_BUCKET).select("class", "label").distinct(), "crowded-classes")
+    if crowd.limit(1).count():
+        crowded = store(texts.join(_small(crowd), "class"), "crowded-texts")
+        pairs = pairs.unionByName(_sharing_rare(crowded, percent)).distinct()
+    return store(pairs, "candidates")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -124,25 +214,21 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFr
     buckets = store(band.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
     members = store(band.join(buckets, "band"), "members")
     weights = store(members.groupBy("class").agg(F.sum("size").alias("weight")), "weights")
-    members = store(members.join(weights, "class").select("band", "class", "weight"), "weighted-members")
+    members = store(members.join(weights, "class").select("band", "class", "size", "weight"), "weighted-members")
     # One text for each class that may have a partner.
     first = store(filled.groupBy("class").agg(F.min("row_key").alias("row_key")), "first-of-class")
     wanted = first.join(weights.select("class"), "class", "left_semi")
     texts = store(keyed.select("row_key", "text").join(_small(store(wanted, "wanted")), "row_key").dropDuplicates(["class"]).select("class", "text"), "texts")
 
-    links, labels, round_no = None, None, 0
-    while True:
-        if labels is None:
-            current = members.withColumn("label", F.col("class"))
-        else:
-            current = members.join(labels, "class", "left").withColumn("label", F.coalesce("label", "class"))
-        found = store(_confirmed(_stars(current, round_no), texts, percent), "links")
-        if found.limit(1).count():
-            links = found if links is None else links.unionByName(found)
-            labels = connected_components(links).withColumnRenamed("v", "class")
-        elif round_no:
-            break
-        round_no += 1
+    links, labels = store(_confirmed(_stars(members), texts, percent), "links"), None
+    if links.limit(1).count():
+        labels = connected_components(links).withColumnRenamed("v", "class")
+        members = members.join(labels, "class", "left").withColumn("label", F.coalesce("label", "class"))
+    else:
+        members = members.withColumn("label", F.col("class"))
+    found = store(_confirmed(_remaining(members, texts, percent), texts, percent), "links")
+    if found.limit(1).count():
+        labels = connected_components(links.unionByName(found)).withColumnRenamed("v", "class")
 
     names = filled.groupBy("class").agg(F.min("doc_id").alias("first_id"))
     if labels is not None:

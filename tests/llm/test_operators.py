@@ -104,6 +104,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(kept) == sorted(set(group.values()))
 
 
+def test_near_duplicates_link_every_pair_of_a_long_template(spark):
+    template = " ".join(f"t{i}" for i in range(170))
+    texts = [
+        (2 * k + h, " ".join([template, *(f"p{k}x{i}" for i in range(7)), *(f"o{k}y{h}z{i}" for i in range(24))]))
+        for k in range(400) for h in (0, 1)
+    ]
+    got = near_duplicates.near_duplicates(_docs(spark, texts)).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in got)
+
+
 def test_license_templates(spark):
     texts = [(1, "Released under the MIT License."), (2, "licensed under CC BY-NC 4.0"), (3, "licensed under a tree"), (4, None)]
     got = {r.doc_id: r.licenses for r in licenses.find_licenses(_docs(spark, texts)).collect()}
