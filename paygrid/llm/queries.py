@@ -97,25 +97,20 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences, one row per sequence.
 
-    Lengths are counted in words, which costs far less than tokens; callers
-    that have token counts pass those to ``packing.pack_documents``.
+    Lengths are counted in tokens, so a full sequence fills a context exactly.
     """
-    docs = read_table(spark, data_dir, "documents")
-    return packing.pack_documents(docs.select("doc_id", word_count(F.col("text")).alias("length")), "length")
+    return packing.pack_documents(with_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text")), "n_tokens")
 
 
-def word_count(text: Column) -> Column:
-    """Words of a text; a null text has none."""
-    return F.size(F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\u000b\f\r")), r"[ \t-\r]+")) - (
-        F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\u000b\f\r")) == ""
-    ).cast("int")
+def with_tokens(docs: DataFrame) -> DataFrame:
+    """``docs`` with n_tokens under the 32k-piece vocabulary in TOKENIZER_DIR."""
+    return tokens.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document under the 32k-piece vocabulary in TOKENIZER_DIR."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    counted = tokens.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return counted.select(
+    return with_tokens(docs).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         "n_tokens",

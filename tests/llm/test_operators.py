@@ -6,7 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from paygrid.llm import licenses, line_rules, near_duplicates, packing, passages, secrets, tokens, toxicity, warc
+import corpus_pipeline
+from paygrid.llm import licenses, line_rules, near_duplicates, packing, passages, queries, secrets, tokens, toxicity, warc
 from paygrid.llm.quality import fit_quality
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -65,6 +66,16 @@ def test_secrets_tell_live_values_from_copied_ones(spark):
     assert masked[0] == "é <SECRET> and <SECRET>" and masked[10] == texts[3][1] and masked[4] is None
 
 
+def test_sequences_are_packed_by_tokens(spark, tmp_path):
+    texts = [(1, "unbroken" * 3000), (2, _text(1, 500)), (3, None)]
+    _docs(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    expected = sum(r.n_tokens for r in queries.document_tokens(spark, str(tmp_path)).collect())
+    assert expected > 4096
+    for bins in (queries.packed_sequences(spark, str(tmp_path)), corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))):
+        assert sum(b.used for b in bins.collect()) == expected
+
+
 def test_packing_keeps_every_piece(spark):
     rows = [(i % 40 if i else None, n) for i, n in enumerate([0, None, 9000, 4096, 1] + [random.Random(3).randint(1, 900) for _ in range(300)])]
     bins = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, length long"), "length", shard_docs=100).collect()
