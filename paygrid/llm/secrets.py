@@ -3,7 +3,7 @@
 Three patterns give the certain finds: assignments to a secret's name, cloud
 access keys and long hexadecimal runs. Long mixed runs of letters and digits
 are only suspects. Every value is then counted over the whole corpus: one that
-few owners use looks live, one that many owners and repositories share is an
+few owners use looks live, one that many owners or distinct texts share is an
 example that people copy. Suspects count as secrets only when they look live.
 """
 
@@ -89,18 +89,20 @@ def _text_key(text_col: str) -> Column:
 
 
 def secrets_by_text(
-    docs: DataFrame, text_col: str = "text", owner_col: str = "source", repository_col: str = "doc_id"
+    docs: DataFrame, text_col: str = "text", owner_col: str = "source", repository_col: str | None = None
 ) -> DataFrame:
     """One row per distinct text with finds: text_key (MD5 of the text) and
     spans (start, kind, end, n_owners, n_repositories, live), sorted.
 
     Owners and repositories are counted over all rows; nulls count as none.
+    Without a ``repository_col`` each distinct text is a repository, so copies
+    of a text don't make its values look like examples.
     Suspects that don't look live are left out, certain finds never are.
     """
     found = docs.select(
         _text_key(text_col).alias("text_key"),
         F.col(owner_col).alias("owner"),
-        F.col(repository_col).alias("repository"),
+        (F.col(repository_col) if repository_col else _text_key(text_col)).alias("repository"),
         candidates(F.col(text_col)).alias("spans"),
     )
     found = store(found.where(F.size("spans") > 0), "secrets")
@@ -127,7 +129,7 @@ def find_secrets(
     docs: DataFrame,
     text_col: str = "text",
     owner_col: str = "source",
-    repository_col: str = "doc_id",
+    repository_col: str | None = None,
     output: str = "secrets",
 ) -> DataFrame:
     """``docs`` without its text, with the text's secrets in ``output``.
@@ -156,7 +158,7 @@ def _masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
 
 
 def mask_secrets(
-    docs: DataFrame, text_col: str = "text", owner_col: str = "source", repository_col: str = "doc_id"
+    docs: DataFrame, text_col: str = "text", owner_col: str = "source", repository_col: str | None = None
 ) -> DataFrame:
     """``docs`` with every secret in its texts replaced by ``<SECRET>``.
 

@@ -66,6 +66,12 @@ def test_secrets_tell_live_values_from_copied_ones(spark):
     assert masked[0] == "é <SECRET> and <SECRET>" and masked[10] == texts[3][1] and masked[4] is None
 
 
+def test_copies_of_a_text_keep_its_secrets_live(spark):
+    rows = [(i, "key q7Rt2LmX9zKp4WvB8sNd", "host", 0) for i in range(25)]  # a made-up credential
+    got = secrets.find_secrets(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(got) == 25 and all([(s.n_repositories, s.live) for s in r.secrets] == [(1, True)] for r in got)
+
+
 def test_sequences_are_packed_by_tokens(spark, tmp_path):
     texts = [(1, "unbroken" * 3000), (2, _text(1, 500)), (3, None)]
     _docs(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
