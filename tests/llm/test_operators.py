@@ -56,6 +56,14 @@ def test_line_rules_reject_repetition_and_boilerplate(spark, monkeypatch):
     assert (got[0].base_failed, got[0].n_boilerplate, got[21].n_repeat_words, got[23].n_dup_lines) == (False, 55, 120, 1)
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_a_host(spark):
+    banner = " ".join(WORDS[:55])
+    rows = [(i, f"{banner}\nown line {chr(97 + i)}", host, 0) for host in ("small", "large") for i in range(25)]
+    rows += [(i, _text(i, 5), "large", 0) for i in range(100, 3100)]
+    got = line_rules.apply_rules(spark.createDataFrame(rows, DOCS)).where("doc_id < 100").collect()
+    assert len(got) == 50 and all(r.n_boilerplate == 55 and not r.kept for r in got)
+
+
 def test_secrets_tell_live_values_from_copied_ones(spark):
     live, copied = "q7Rt2LmX9zKp4WvB8sNd", "Zx81Qw72Er63Ty54Ui45"
     texts = [(0, f"é password = hunter2hunter and {live}"), (4, None), (5, "")] + [(i, f"see {copied} here") for i in range(10, 14)]
