@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paygrid.llm import licenses, line_rules, near_duplicates, packing, passages, quality, secrets, tokens, toxicity, warc
+from paygrid.llm import licenses, line_rules, near_duplicates, packing, passages, quality, secrets, sentence_pieces, tokens, toxicity, warc
 from paygrid.llm.samples import fold
 from paygrid.session import new_work_dir
 from paygrid.sources.tables import read_table
@@ -102,9 +102,26 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(with_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text")), "n_tokens")
 
 
+def piece_model() -> str:
+    """The 32k-piece vocabulary in TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = sentence_pieces.encode_pieces(docs, piece_model()).select("doc_id", F.col("pieces.ids").alias("ids"))
+    return sentence_pieces.decode_pieces(encoded, piece_model(), "ids").select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def with_tokens(docs: DataFrame) -> DataFrame:
     """``docs`` with n_tokens under the 32k-piece vocabulary in TOKENIZER_DIR."""
-    return tokens.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return tokens.count_tokens(docs, piece_model())
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

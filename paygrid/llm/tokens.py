@@ -34,7 +34,7 @@ def _varint(data: bytes, at: int) -> tuple[int, int]:
         shift += 7
 
 
-def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
+def fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
     """(number, value) of each field of a protocol-buffer message."""
     at = 0
     while at < len(data):
@@ -56,15 +56,15 @@ def read_pieces(model: bytes) -> dict[str, float]:
     one mark added in front of a text.
     """
     pieces, trainer, rules = {}, {}, {}
-    for number, value in _fields(model):
+    for number, value in fields(model):
         if number == 1:
-            piece = dict(_fields(value))
+            piece = dict(fields(value))
             if piece.get(3, 1) == 1:
                 pieces[piece[1].decode()] = struct.unpack("<f", piece[2])[0]
         elif number == 2:
-            trainer = dict(_fields(value))
+            trainer = dict(fields(value))
         elif number == 3:
-            rules = dict(_fields(value))
+            rules = dict(fields(value))
     if (trainer.get(3), trainer.get(35)) != (2, 1) or rules.get(2) or (rules.get(3, 1), rules.get(4, 1), rules.get(5, 1)) != (1, 0, 1):
         raise ValueError("the model is not a byte-fallback BPE model without normalisation")
     return pieces
