@@ -14,9 +14,12 @@ import hashlib
 import heapq
 import re
 import struct
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,8 @@ REMEMBERED = 400_000
 #: Longer words are merged with a heap, so that their cost stays near linear.
 SHORT = 60
 NEVER = 1 << 40
+#: Rows whose pieces are in memory together.
+SLICE = 200
 #: What unknown pieces decode to, unless the model says otherwise.
 UNKNOWN_TEXT = " ⁇ "
 
@@ -83,13 +88,16 @@ class PieceModel:
         if trainer.get(3) != 2 or trainer.get(24) or not rules.get(5, 1) or any(kind == UNUSED for *_, kind in rows):
             raise ValueError("only byte-pair models with marked spaces, all pieces in use, are supported")
         self.add_mark, self.squeeze = bool(rules.get(3, 1)), bool(rules.get(4, 1))
-        self.unknown_text = trainer[44].decode() if 44 in trainer else UNKNOWN_TEXT
+        unknown_text = trainer.get(44, UNKNOWN_TEXT.encode())
 
         self.ids = {piece: i for i, (piece, _, kind) in enumerate(rows) if kind in (NORMAL, CHOSEN)}
         self.bytes = {int(piece[1:-1], 16): i for i, (piece, _, kind) in enumerate(rows) if kind == BYTE}
         self.unknown = next(i for i, (*_, kind) in enumerate(rows) if kind == UNKNOWN)
         self.kinds = [kind for *_, kind in rows]
         self.decoded = [piece.replace(SPACE, " ").encode() for piece, *_ in rows]
+        for i, kind in enumerate(self.kinds):
+            if kind in (CONTROL, UNKNOWN):
+                self.decoded[i] = unknown_text if kind == UNKNOWN else b""
         for byte, i in self.bytes.items():
             self.decoded[i] = bytes([byte])
 
@@ -121,7 +129,7 @@ class PieceModel:
         run = f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + f"|{alone}" * bool(alone)
         after_letters = {b for a, b in inner if re.match(LATIN, a)}
         marks = re.escape("".join(c for c in "!#$%&*,.:;?|" if c not in after_letters))
-        return re.compile(f"{SPACE}*{LATIN}+(?=[{marks}])|{run}" if marks else run)
+        return re.compile(f"{SPACE}*{LATIN}++(?![^{SPACE}{alone}{marks}])|{run}")
 
     def normalize(self, text: str) -> tuple[str, np.ndarray]:
         """The text that the pieces spell, and the byte of ``text`` at which each
@@ -199,19 +207,19 @@ class PieceModel:
         return [part for part in parts if part]
 
     def _numbered(self, pieces: list[str]) -> bytes:
-        """(id, characters, 1 if inside a character) of each piece, as int32."""
+        """The id of each piece and the characters that end in it, as int32."""
         out = []
         for piece in pieces:
             if (i := self.ids.get(piece)) is not None:
-                out += i, len(piece), 0
+                out += i, len(piece)
             elif self.bytes:
                 *first, end = piece.encode("utf-8", "surrogatepass")
                 for byte in first:
-                    out += self.bytes[byte], 0, 1
-                out += self.bytes[end], 1, 0
+                    out += self.bytes[byte], 0
+                out += self.bytes[end], 1
             else:
-                out += self.unknown, len(piece), 0
-        return np.array(out, "<i4").tobytes()
+                out += self.unknown, len(piece)
+        return array("i", out).tobytes()
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, and the first byte and the end of each piece in ``text``.
@@ -234,7 +242,7 @@ class PieceModel:
                     if len(word) <= SHORT:
                         seen[word] = numbered
                 found.append(numbered)
-        ids, sizes, _ = np.frombuffer(b"".join(found), "<i4").reshape(-1, 3).T
+        ids, sizes = np.frombuffer(b"".join(found), "i4").reshape(-1, 2).T
         if not self.bytes and len(ids):
             # Neighbouring unknown characters are one piece.
             first = np.flatnonzero((ids != self.unknown) | np.concatenate([[True], ids[:-1] != self.unknown]))
@@ -244,17 +252,17 @@ class PieceModel:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; bytes that are no character become U+FFFD each."""
-        out, marked = [], not (self.add_mark or self.squeeze)
-        for i in ids:
-            kind = self.kinds[i]
-            piece = b"" if kind == CONTROL else self.unknown_text.encode() if kind == UNKNOWN else self.decoded[i]
-            if not marked and kind in (NORMAL, CHOSEN):
-                # The mark before the first word is no part of the text.
-                marked = not self.squeeze and piece[:1] == b" "
-                piece = piece.removeprefix(b" ")
-            marked = marked or bool(piece)
-            out.append(piece)
-        return b"".join(out).decode("utf-8", "each-byte")
+        start, first = 0, b""
+        if self.add_mark or self.squeeze:
+            # The mark before the first word is no part of the text.
+            while start < len(ids) and not first:
+                i = ids[start]
+                first, start = self.decoded[i], start + 1
+                if self.kinds[i] in (NORMAL, CHOSEN) and first[:1] == b" ":
+                    first = first[1:]
+                    if not self.squeeze:
+                        break
+        return b"".join([first, *map(self.decoded.__getitem__, ids[start:])]).decode("utf-8", "each-byte")
 
 
 codecs.register_error("each-byte", lambda error: ("�", error.start + 1))
@@ -279,6 +287,13 @@ def _shared(docs: DataFrame, model_path: str):
     return load
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A few hundred rows at a time, so that the pieces of long texts fit in memory."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE):
+            yield batch.slice(start, SLICE)
+
+
 def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", output: str = "pieces") -> DataFrame:
     """``docs`` with the pieces of each whole text: a struct of the arrays ids,
     starts and ends, the last two in bytes of the UTF-8 text.
@@ -289,11 +304,12 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", outp
     model = _shared(docs, model_path)
 
     @F.arrow_udf("ids array<int>, starts array<int>, ends array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoded = [model().encode(text.as_py()) for text in texts]
-        stops = np.concatenate([[0], np.cumsum([len(ids) for ids, *_ in encoded])]).astype("int32")
-        flat = [np.concatenate(column).astype("int32") for column in zip(*encoded)] or [np.zeros(0, "int32")] * 3
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(stops, x) for x in flat], ["ids", "starts", "ends"])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _slices(batches):
+            encoded = [model().encode(text) for text in texts.to_pylist()]
+            stops = np.cumsum([0, *(len(ids) for ids, *_ in encoded)]).astype("int32")
+            flat = [np.concatenate(column).astype("int32") for column in zip(*encoded)]
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(stops, x) for x in flat], ["ids", "starts", "ends"])
 
     return docs.withColumn(output, encode(F.col(text_col)))
 
@@ -306,7 +322,11 @@ def decode_pieces(docs: DataFrame, model_path: str, ids_col: str, output: str =
     model = _shared(docs, model_path)
 
     @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([model().decode(x.as_py() or []) for x in ids], pa.string())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _slices(batches):
+            # Values of null rows are left out by flatten().
+            sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+            flat, stops = ids.flatten().to_numpy(zero_copy_only=False), np.cumsum(sizes)
+            yield pa.array([model().decode(flat[b - n : b].tolist()) for b, n in zip(stops, sizes)], pa.string())
 
     return docs.withColumn(output, decode(F.col(ids_col)))
