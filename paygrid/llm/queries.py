@@ -7,9 +7,12 @@ returns one row per document or page unless it says otherwise.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from paygrid.llm import licenses, line_rules, near_duplicates, packing, passages, quality, secrets, sentence_pieces, tokens, toxicity, warc
 from paygrid.llm.samples import fold
@@ -99,7 +102,21 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lengths are counted in tokens, so a full sequence fills a context exactly.
     """
-    return packing.pack_documents(with_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text")), "n_tokens")
+    return packing.pack_documents(with_lengths(read_table(spark, data_dir, "documents").select("doc_id", "text")), "n_tokens")
+
+
+def with_lengths(docs: DataFrame) -> DataFrame:
+    """``docs`` with n_tokens as a tokenizer gives them, for packing."""
+    with open(piece_model(), "rb") as file:
+        model = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokenizer = SentencePieceProcessor(model_proto=model.value)
+        for texts in batches:
+            yield pd.Series([len(tokenizer.encode(text or "")) for text in texts], dtype="int64")
+
+    return docs.withColumn("n_tokens", count("text"))
 
 
 def piece_model() -> str:
