@@ -40,7 +40,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents into training sequences, one row per sequence."""
-    return packing.pack_documents(queries.with_tokens(docs.select("doc_id", "text")), "n_tokens")
+    return packing.pack_documents(queries.with_lengths(docs.select("doc_id", "text")), "n_tokens")
 
 
 STAGES = [
