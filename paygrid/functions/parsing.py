@@ -12,7 +12,7 @@ from paygrid.dictionaries import (
     DEFAULT_ROLE_FAMILY,
     DEFAULT_SENIORITY,
     DEFAULT_TIER,
-    REMOTE_PATTERN,
+    REMOTE_LOCATIONS,
     ROLE_FAMILIES,
     SENIORITY_MARKERS,
     TIER_ORDINAL,
@@ -43,7 +43,7 @@ def city_from_location(col: Column) -> Column:
     first = strip_ws(F.substring_index(col, ",", 1))
     return (
         F.when(col.isNull(), F.lit(UNKNOWN))
-        .when(first.rlike("(?iU)" + REMOTE_PATTERN), F.lit("Remote"))
+        .when(F.lower(collapse_ws(first)).isin(REMOTE_LOCATIONS), F.lit("Remote"))
         .otherwise(first)
     )
 

@@ -37,6 +37,16 @@ def first_seen(raw: DataFrame, order: list[str] = ORDER_COLUMNS) -> DataFrame:
     return _extreme_per_key(raw, identity_columns(raw), order, newest=False)
 
 
+def unseen(rows: DataFrame, history: DataFrame | None, order: list[str] = ORDER_COLUMNS) -> DataFrame:
+    """The first row of every identity that ``history`` doesn't hold yet."""
+    first = first_seen(rows, order)
+    if history is None:
+        return first
+    keyed, known = first.select("*", *identity_columns(first)), history.select(*identity_columns(history)).distinct()
+    same = [keyed[f"_id_{c}"].eqNullSafe(known[f"_id_{c}"]) for c in IDENTITY_COLUMNS]
+    return keyed.join(known, same, "left_anti").select(first.columns)
+
+
 def latest_per_key(clean: DataFrame, key: list[str] = POSTING_KEY, order: list[str] = ORDER_COLUMNS) -> DataFrame:
     """The newest row, by ``order``, per posting key (null dates equal)."""
     present = [c for c in key if c in clean.columns]

@@ -2,9 +2,7 @@
 Parquet partitioned by posting month.
 
 Because the posting date is part of the key, replacing a row only ever
-rewrites the month partitions that the incoming rows fall into. Upserts
-stage the merged months first and then overwrite just those partitions, so
-the store is never read and overwritten by the same job.
+rewrites the month that it falls into; ``published`` does so in place.
 """
 
 from __future__ import annotations
@@ -14,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paygrid.operators.dedup import POSTING_KEY, latest_per_key
-from paygrid.session import new_work_dir
 
 MONTH = "post_month"
 
@@ -43,7 +40,6 @@ STORE_SCHEMA = T.StructType(
     ]
 )
 STORE_COLUMNS = [f.name for f in STORE_SCHEMA.fields]
-_APPLIED = "_applied_batches"
 
 
 def _with_month(df: DataFrame) -> DataFrame:
@@ -74,66 +70,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def applied_batches(spark: SparkSession, store_path: str) -> DataFrame:
-    """Tags of the batches already applied to a store (empty for a new store)."""
-    ledger = f"{store_path}/{_APPLIED}"
-    if _exists(spark, ledger):
-        return spark.read.schema("batch_tag string").parquet(ledger)
-    return spark.createDataFrame([], "batch_tag string")
-
-
-def listing_batch_tag(df: DataFrame):
-    """Ledger tag of landed listing batches."""
-    return F.concat(F.lit("listing:"), F.col("batch_id").cast("string"))
-
-
-def upsert(spark: SparkSession, store_path: str, rows: DataFrame, batch_tag=listing_batch_tag) -> DataFrame:
-    """Merge clean rows (any number of batches) into a store.
-
-    Batches recorded as applied are skipped, so a replay changes nothing.
-    Within the months touched, the newest row per posting key wins, whether it
-    was stored or arrives now; other months are not rewritten. Returns the
-    incoming rows that survived deduplication, with ``updated`` telling
-    whether their key was already stored.
-    """
-    rows = rows.withColumn("batch_tag", batch_tag(rows))
-    incoming = rows.join(applied_batches(spark, store_path), "batch_tag", "left_anti")
-    incoming = latest_per_key(incoming.select(*STORE_COLUMNS))
-    stage = new_work_dir(spark, "upsert-stage")
-    staged_schema = T.StructType(list(STORE_SCHEMA.fields) + [T.StructField(MONTH, T.StringType())])
-    _with_month(incoming).write.parquet(f"{stage}/incoming")
-    incoming = spark.read.schema(staged_schema).parquet(f"{stage}/incoming")
-    months = incoming.select(MONTH).distinct()
-
-    if _exists(spark, store_path):
-        stored = spark.read.schema(
-            T.StructType(list(STORE_SCHEMA.fields) + [T.StructField(MONTH, T.StringType())])
-        ).parquet(store_path)
-        stored = stored.join(months, stored[MONTH].eqNullSafe(months[MONTH]), "left_semi")
-    else:
-        stored = spark.createDataFrame([], T.StructType(list(STORE_SCHEMA.fields) + [T.StructField(MONTH, T.StringType())]))
-
-    key = [incoming[c].eqNullSafe(stored[c]) for c in POSTING_KEY]
-    report = incoming.join(stored.select(*POSTING_KEY).alias("s"), key, "left_outer").select(
-        incoming["*"], F.col("s.job_title").isNotNull().alias("updated")
-    )
-    report_path = f"{stage}/report"
-    report.drop(MONTH).write.parquet(report_path)
-    report_schema = report.drop(MONTH).schema
-
-    merged = latest_per_key(stored.unionByName(incoming))
-    merged.write.partitionBy(MONTH).parquet(f"{stage}/merged")
-    staged = spark.read.schema(staged_schema).parquet(f"{stage}/merged")
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(store_path)
-    )
-    rows.select("batch_tag").distinct().write.mode("append").parquet(f"{store_path}/{_APPLIED}")
-    return spark.read.schema(report_schema).parquet(report_path)
-
-
 def evolve_merge(old_store: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch into a store written under an older schema.
 

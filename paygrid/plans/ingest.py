@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,27 +11,27 @@ from pyspark.sql import functions as F
 from paygrid.dictionaries import NOT_MENTIONED, RAW_COLUMNS
 from paygrid.functions.numbers import py_round
 from paygrid.operators import cleaning
-from paygrid.operators.dedup import IDENTITY_COLUMNS, POSTING_KEY, first_seen, latest_per_key
+from paygrid.operators.dedup import latest_per_key, unseen
 from paygrid.operators.store import (
     STORE_COLUMNS,
     build_store,
     evolve_merge,
     read_store,
-    upsert,
     write_store,
 )
 from paygrid.plans.base import clean_rows
 from paygrid.session import new_work_dir
 from paygrid.sources import feeds
 from paygrid.sources.exports import harmonize, header_mapping, read_export
+from paygrid.sources.listing_files import read_listing_files
 from paygrid.sources.tables import read_table
 
 EXPORTS = ["portal_export", "salary_survey"]
 # Relative dates in exports resolve against the import day.
 EXPORT_AS_OF = dt.date(2026, 7, 1)
-# Exports are stored as a batch landing on the import day.
-EXPORT_BATCH_ID = (EXPORT_AS_OF - cleaning.LANDING_EPOCH).days
-ORIGIN_ORDER = {"listing": 0, "board": 1, "aggregator": 2}
+# Of postings landed in the same batch, those of an earlier origin come first.
+ORIGINS = ["listing", "board", "aggregator"]
+CANDIDATE_ORDER = ["batch_id", "_origin_rank", "seq", "position"]
 
 
 def board_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def schema_harmonize(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_mapping(spark, exports)
 
 
-def _clean_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def clean_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     df = harmonize(read_export(spark, data_dir, name))
     inputs = [c for c in df.columns if c != "row_no"]
     prepared = cleaning.prepare_listings(df, as_of=F.lit(EXPORT_AS_OF), drop_empty=inputs)
@@ -87,46 +88,18 @@ def _clean_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepared
 
 
-def external_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Harmonize, clean (as external rows) and audit both exports, upsert
-    them into a listing store, and return the cleaned records."""
-    store = f"{new_work_dir(spark, 'external-import')}/store"
-    results = []
-    for name in EXPORTS:
-        prepared = _clean_export(spark, data_dir, name)
-        audit = cleaning.quality_audit(prepared).first()
-        if not audit["passed"]:
-            raise ValueError(f"{name} failed the clean audit: {audit.asDict()}")
-        clean = cleaning.finish_clean(prepared, source="external", keep_extra=True)
-        stored = (
-            clean.withColumn("ingest_seq", F.col("row_no"))
-            .withColumn("batch_id", F.lit(EXPORT_BATCH_ID).cast("bigint"))
-        )
-        for c in STORE_COLUMNS:
-            if c not in stored.columns:
-                stored = stored.withColumn(c, F.lit(None).cast("string"))
-        upsert(spark, store, stored, batch_tag=lambda df, n=name: F.lit(f"export:{n}"))
-        results.append(
-            clean.select(
-                F.lit(name).alias("export"), "row_no", "job_title", "company", "city", "date_posted",
-                "salary_lpa", "salary_min_lpa", "salary_max_lpa", "salary_is_predicted",
-                "experience_years", "company_tier", "skills", "source",
-            )
-        )
-    return results[0].unionByName(results[1])
-
-
 def external_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned export records, without writing them anywhere."""
     parts = []
     for name in EXPORTS:
-        clean = cleaning.finish_clean(_clean_export(spark, data_dir, name), source="external", keep_extra=True)
+        clean = cleaning.finish_clean(clean_export(spark, data_dir, name), source="external", keep_extra=True)
         wanted = [c for c in cleaning.CLEAN_COLUMNS[2:] if c in clean.columns]
         parts.append(clean.select(F.lit(name).alias("export"), "row_no", *wanted))
     return parts[0].unionByName(parts[1], allowMissingColumns=True)
 
 
-def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw listing rows of every landed source, with the place they came from."""
     raw = read_table(spark, data_dir, "raw_listings").select(
         F.lit("listing").alias("origin"), F.col("ingest_seq").alias("seq"), F.lit(0).alias("position"),
         "batch_id", *RAW_COLUMNS,
@@ -138,10 +111,7 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("aggregator").alias("origin"), F.col("request_seq").alias("seq"), "position", "batch_id", *RAW_COLUMNS
     )
     cands = raw.unionByName(board).unionByName(agg)
-    rank = F.lit(None).cast("int")
-    for origin, order in ORIGIN_ORDER.items():
-        rank = F.when(F.col("origin") == origin, F.lit(order)).otherwise(rank)
-    return cands.withColumn("_origin_rank", rank)
+    return cands.withColumn("_origin_rank", F.array_position(F.array(*map(F.lit, ORIGINS)), F.col("origin")))
 
 
 def accumulate_raw(spark: SparkSession, history_path: str, candidates: DataFrame) -> DataFrame:
@@ -153,15 +123,8 @@ def accumulate_raw(spark: SparkSession, history_path: str, candidates: DataFrame
     """
     from paygrid.operators.store import _exists
 
-    order = ["batch_id", "_origin_rank", "seq", "position"]
-    if _exists(spark, history_path):
-        history = spark.read.parquet(history_path)
-        ids = [F.lower(F.col(c)).alias(f"_id_{c}") for c in IDENTITY_COLUMNS]
-        seen = history.select(*ids).distinct()
-        keyed = candidates.select("*", *[F.lower(F.col(c)).alias(f"_id_{c}") for c in IDENTITY_COLUMNS])
-        cond = [keyed[f"_id_{c}"].eqNullSafe(seen[f"_id_{c}"]) for c in IDENTITY_COLUMNS]
-        candidates = keyed.join(seen, cond, "left_anti").drop(*[f"_id_{c}" for c in IDENTITY_COLUMNS])
-    fresh = first_seen(candidates, order=order).drop("_origin_rank")
+    history = spark.read.parquet(history_path) if _exists(spark, history_path) else None
+    fresh = unseen(candidates, history, CANDIDATE_ORDER).drop("_origin_rank")
     fresh.write.mode("append").parquet(history_path)
     return spark.read.parquet(history_path)
 
@@ -169,7 +132,7 @@ def accumulate_raw(spark: SparkSession, history_path: str, candidates: DataFrame
 def raw_listing_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a raw history from every landed source, adding unseen identities."""
     path = f"{new_work_dir(spark, 'raw-history')}/history"
-    return accumulate_raw(spark, path, _candidates(spark, data_dir))
+    return accumulate_raw(spark, path, landed_postings(spark, data_dir))
 
 
 # Nulls are written as \N so that an empty string and a null stay distinct.
@@ -198,7 +161,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the accumulated raw history as CSV and read it back."""
     work = new_work_dir(spark, "raw-export")
-    history = accumulate_raw(spark, f"{work}/history", _candidates(spark, data_dir))
+    history = accumulate_raw(spark, f"{work}/history", landed_postings(spark, data_dir))
     export_raw_csv(history, f"{work}/csv")
     return read_raw_csv(spark, f"{work}/csv")
 
@@ -209,37 +172,6 @@ def listings_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_store(clean_rows(spark, data_dir), path).select(*STORE_COLUMNS)
 
 
-def batch_upsert_counts(clean: DataFrame) -> DataFrame:
-    """New, updated and total store rows after each batch is applied in order.
-
-    A key is new in the first batch that carries it and an update in every
-    later batch that carries it again; the total after a batch is the number
-    of keys seen so far. This set-based form equals applying the batches one
-    by one and needs only two shuffles.
-    """
-    per_batch = clean.select("batch_id", *POSTING_KEY).distinct()
-    first = per_batch.groupBy(*POSTING_KEY).agg(F.min("batch_id").alias("_first"))
-    tagged = per_batch.join(first, [per_batch[c].eqNullSafe(first[c]) for c in POSTING_KEY]).select(
-        per_batch["batch_id"], (per_batch["batch_id"] == F.col("_first")).alias("_new")
-    )
-    counts = tagged.groupBy("batch_id").agg(
-        F.count_if("_new").alias("new_rows"), F.count_if(~F.col("_new")).alias("updated_rows")
-    )
-    # One row per landing batch: bounded by the calendar, so one ordered window.
-    running = F.sum("new_rows").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))
-    return counts.select("batch_id", "new_rows", "updated_rows", running.cast("bigint").alias("total_rows")).orderBy(
-        "batch_id"
-    )
-
-
-def listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the clean batches to a store and report per-batch counts."""
-    clean = clean_rows(spark, data_dir)
-    path = f"{new_work_dir(spark, 'upsert')}/store"
-    upsert(spark, path, clean)
-    return batch_upsert_counts(clean)
-
-
 OLD_SCHEMA_LAST_BATCH = 90
 
 
@@ -257,3 +189,18 @@ def schema_evolve_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = evolve_merge(old_store, batch)
     write_store(merged, f"{work}/widened")
     return read_store(spark, f"{work}/widened").select(*STORE_COLUMNS)
+
+
+RECORD_IDS = {"raw_listings": "ingest_seq", "portal_export": "row_no", "salary_survey": "row_no"}
+EXPORT_ONLY = ["role", "rating", "position", "work_mode"]
+
+
+def landed_files(spark: SparkSession, folder: str, record_ids: dict[str, str] = RECORD_IDS) -> DataFrame:
+    """The records of landed listing files as one raw table. ``folder`` has a
+    folder of CSV files per origin; ``record_ids`` names the id column of each."""
+    parts = []
+    for origin, record_id in record_ids.items():
+        rows = read_listing_files(spark, f"{folder}/{origin}")
+        columns = [F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in [*RAW_COLUMNS, *EXPORT_ONLY]]
+        parts.append(rows.select(F.lit(origin).alias("origin"), F.col(record_id).cast("bigint").alias("record_id"), *columns))
+    return reduce(DataFrame.union, parts)

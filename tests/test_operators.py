@@ -11,9 +11,6 @@ from paygrid.operators.dedup import first_seen, identity_novelty, latest_per_key
 from paygrid.operators.market import experience_histogram, trimmed_market_mean
 from paygrid.operators.components import connected_components
 from paygrid.operators.names import best_matches, near_duplicate_names
-from paygrid.operators.store import STORE_COLUMNS, read_store, upsert
-from paygrid.plans.ingest import batch_upsert_counts
-from paygrid.session import new_work_dir
 
 RAW = "ingest_seq bigint, batch_id bigint, job_title string, company string, location string, salary string"
 
@@ -49,44 +46,6 @@ def test_identity_novelty_counts_add_up(spark):
     assert (out[1].new_rows, out[1].repeat_in_batch, out[1].repeat_of_history) == (1, 0, 1)
 
 
-def _store_rows(spark, rows):
-    base = {c: None for c in STORE_COLUMNS}
-    data = []
-    for seq, batch, title, day, pay in rows:
-        r = dict(base, ingest_seq=seq, batch_id=batch, job_title=title, company="C", city="X",
-                 date_posted=day, salary_lpa=pay, source="scrape", skills=[])
-        data.append(tuple(r[c] for c in STORE_COLUMNS))
-    from paygrid.operators.store import STORE_SCHEMA
-
-    return spark.createDataFrame(data, STORE_SCHEMA)
-
-
-def test_upsert_replay_changes_nothing_and_counts_match_sequential(spark):
-    d1, d2 = dt.date(2026, 1, 5), dt.date(2026, 2, 7)
-    rows = [(1, 0, "A", d1, 1.0), (2, 0, "B", None, 2.0), (3, 1, "A", d1, 3.0), (4, 1, "C", d2, 4.0),
-            (5, 2, "B", None, 5.0), (6, 2, "A", d1, 6.0), (7, 2, "A", d1, 7.0)]
-    clean = _store_rows(spark, rows)
-    path = f"{new_work_dir(spark, 'test-upsert')}/store"
-    upsert(spark, path, clean)
-    first = sorted((r.job_title, r.ingest_seq) for r in read_store(spark, path).collect())
-    upsert(spark, path, clean)  # replay
-    again = sorted((r.job_title, r.ingest_seq) for r in read_store(spark, path).collect())
-    assert first == again == [("A", 7), ("B", 5), ("C", 4)]
-
-    # Brute force: apply batches one by one.
-    store, expected = {}, []
-    for b in sorted({r[1] for r in rows}):
-        batch = {}
-        for seq, bb, title, day, _ in rows:
-            if bb == b:
-                batch[(title, day)] = seq
-        updated = sum(1 for k in batch if k in store)
-        store.update(batch)
-        expected.append((b, len(batch) - updated, updated, len(store)))
-    got = [tuple(r) for r in batch_upsert_counts(clean).collect()]
-    assert got == expected
-
-
 def test_experience_histogram_bands(spark):
     df = spark.createDataFrame([(y,) for y in [0.0, 1.0, 3.0, 5.0, 8.0, 40.0, None]], "experience_years double")
     assert [r.n for r in experience_histogram(df).collect()] == [1, 1, 1, 1, 2]

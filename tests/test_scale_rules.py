@@ -51,7 +51,7 @@ def test_audit_fails_on_a_missing_value(spark):
 @pytest.mark.parametrize("name", training.MODEL_NAMES)
 def test_equal_seeds_give_equal_models(spark, name):
     settings = training.ModelSettings(
-        forest=training.ForestSettings(num_trees=5, max_depth=4), boosted=training.BoostedSettings(rounds=4), partitions=3
+        forest=training.ForestSettings(num_trees=5, max_depth=4), boosted=training.BoostedSettings(rounds=4), partition_rows=200
     )
     rows = spark.range(600).select(
         F.col("id").cast("string").alias("row_id"),
