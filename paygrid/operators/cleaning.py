@@ -92,6 +92,11 @@ def with_experience_imputed(df: DataFrame, years: str = "experience_years", titl
 
 
 def prepare_listings(df: DataFrame, as_of: Column | None = None, drop_empty: list[str] | None = None) -> DataFrame:
+    """Typed listings with missing years of experience filled in."""
+    return with_experience_imputed(typed_listings(df, as_of, drop_empty))
+
+
+def typed_listings(df: DataFrame, as_of: Column | None = None, drop_empty: list[str] | None = None) -> DataFrame:
     """Typed listing columns for every non-empty input row (pay may be null).
 
     ``as_of`` resolves relative posting dates; by default it is the landing
@@ -123,7 +128,7 @@ def prepare_listings(df: DataFrame, as_of: Column | None = None, drop_empty: lis
     )
     if "description" in df.columns:
         typed = typed.withColumn("description", F.substring("description", 1, MAX_DESCRIPTION_CHARS))
-    return with_experience_imputed(typed)
+    return typed
 
 
 def clean_listings(df: DataFrame, source: str = "scrape", as_of: Column | None = None,
@@ -133,17 +138,17 @@ def clean_listings(df: DataFrame, source: str = "scrape", as_of: Column | None =
     return finish_clean(prepared, source, keep_extra)
 
 
-def finish_clean(prepared: DataFrame, source: str = "scrape", keep_extra: bool = False) -> DataFrame:
+def finish_clean(prepared: DataFrame, source: str = "scrape", keep_extra: bool = False, keep: list[str] = ()) -> DataFrame:
     """Drop unpaid rows from prepared listings and tag their provenance.
 
     With ``keep_extra`` other input columns (such as an export's own
-    columns) pass through after the clean ones.
+    columns) pass through after the clean ones. ``keep`` names further ones.
     """
     kept = prepared.filter(F.col("salary_lpa").isNotNull()).withColumn("source", F.lit(source))
     ordered = [c for c in CLEAN_COLUMNS if c in kept.columns]
     internal = {"title_key", "imputed", "landed_at"}
     extra = [c for c in kept.columns if c not in ordered and c not in internal] if keep_extra else []
-    return kept.select(*ordered, *extra)
+    return kept.select(*ordered, *extra, *keep)
 
 
 def audit_metrics(prepared: DataFrame) -> list[Column]:

@@ -96,11 +96,11 @@ class PublishedTables:
         return number
 
 
-def _same_key(left: DataFrame, right: DataFrame, key: list[str]):
+def same_key(left: DataFrame, right: DataFrame, key: list[str]):
     return reduce(lambda a, b: a & b, (left[c].eqNullSafe(right[c]) for c in key))
 
 
-def _months(rows: DataFrame) -> list[str]:
+def posting_months(rows: DataFrame) -> list[str]:
     """Months of some rows; there are at most as many as the calendar has."""
     found = rows.select(F.date_format("date_posted", "yyyy-MM").alias("month")).distinct().collect()
     return [row["month"] or UNDATED for row in found]
@@ -125,7 +125,7 @@ def merge_batches(
     last = F.max_by(F.struct(*fresh.columns), F.struct(*order)).alias("row")
     grouped = fresh.groupBy(*key).agg(last, F.array_sort(F.collect_set(batch_col)).alias(number))
     staged = store(grouped.select("row.*", number), "merge")
-    months = _months(staged)
+    months = posting_months(staged)
     if not months:
         return spark.createDataFrame([], MERGE_REPORT)
 
@@ -133,9 +133,9 @@ def merge_batches(
     merged, keys = incoming, staged.select(number, F.lit(False).alias("stored"))
     if stored is not None:
         total = tables.read(table).count()
-        merged = stored.join(incoming, _same_key(stored, incoming, key), "left_anti").unionByName(incoming, allowMissingColumns=True)
+        merged = stored.join(incoming, same_key(stored, incoming, key), "left_anti").unionByName(incoming, allowMissingColumns=True)
         there = stored.select(*key, F.lit(True).alias("there"))
-        keys = staged.join(there, _same_key(staged, there, key), "left").select(number, F.coalesce("there", F.lit(False)).alias("stored"))
+        keys = staged.join(there, same_key(staged, there, key), "left").select(number, F.coalesce("there", F.lit(False)).alias("stored"))
     counts = keys.select("stored", F.posexplode(number).alias("place", "batch")).groupBy("batch").agg(
         F.count_if((F.col("place") == 0) & ~F.col("stored")).alias("new_rows"), F.count("*").alias("rows")
     )

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paygrid.operators.cleaning import batch_date, clean_listings
-from paygrid.operators.dedup import IDENTITY_COLUMNS, first_seen, latest_per_key
-from paygrid.operators.store import STORE_COLUMNS, _exists, read_store, write_store
+from paygrid.operators.cleaning import batch_date
+from paygrid.operators.dedup import unseen
+from paygrid.operators.incremental import LISTINGS, add_listings
+from paygrid.operators.published import PublishedTables
+from paygrid.operators.store import STORE_COLUMNS, _exists
+from paygrid.session import store
 from paygrid.sources import feeds
 
 
@@ -22,24 +25,11 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
     query.awaitTermination()
 
 
-def _identity_keys(df: DataFrame) -> list:
-    return [F.lower(F.col(c)).alias(f"_id_{c}") for c in IDENTITY_COLUMNS]
-
-
-def append_unseen(spark: SparkSession, history_path: str, rows: DataFrame) -> DataFrame:
-    """Append the first row of every identity not yet in the history table.
-
-    Returns the appended rows. Re-applying the same rows appends nothing.
-    """
-    fresh = first_seen(rows)
-    if _exists(spark, history_path):
-        seen = spark.read.parquet(history_path).select(*_identity_keys(rows)).distinct()
-        keyed = fresh.select("*", *_identity_keys(fresh))
-        cond = [keyed[f"_id_{c}"].eqNullSafe(seen[f"_id_{c}"]) for c in IDENTITY_COLUMNS]
-        fresh = keyed.join(seen, cond, "left_anti").drop(*[f"_id_{c}" for c in IDENTITY_COLUMNS])
-    fresh = fresh.checkpoint(eager=True)
-    fresh.write.mode("append").parquet(history_path)
-    return fresh
+def append_unseen(spark: SparkSession, history_path: str, rows: DataFrame) -> None:
+    """Append the first row of every identity not yet in the history table, so
+    that the same rows can come again and add nothing."""
+    history = spark.read.parquet(history_path) if _exists(spark, history_path) else None
+    store(unseen(rows, history), "unseen").write.mode("append").parquet(history_path)
 
 
 def stream_first_seen(raw_stream: DataFrame, history_path: str, checkpoint: str) -> DataFrame:
@@ -79,28 +69,15 @@ def stream_pages(board_stream: DataFrame, aggregator_stream: DataFrame, raw_path
     return spark.read.parquet(raw_path).select(*cols)
 
 
-def stream_refresh(raw_stream: DataFrame, work_dir: str, checkpoint: str) -> DataFrame:
+def stream_refresh(raw_stream: DataFrame, tables: PublishedTables, checkpoint: str) -> DataFrame:
     """Keep the listing store current from a raw listing stream.
 
-    Each micro-batch appends unseen identities to the raw history, re-cleans
-    the history (experience medians over all of it, so imputed years follow
-    new data) and writes a new version of the store, recorded in a version
-    log. A replayed micro-batch writes the same version again.
+    Each micro-batch costs in proportion to its new rows and the months that
+    they change. History, medians and store change together, so a micro-batch
+    that comes again after a stop changes nothing.
     """
-    spark = raw_stream.sparkSession
-    history = f"{work_dir}/raw_history"
-    versions = f"{work_dir}/_store_versions"
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        append_unseen(spark, history, batch)
-        store = latest_per_key(clean_listings(spark.read.parquet(history)))
-        path = f"{work_dir}/store/v{epoch:08d}"
-        write_store(store.select(*STORE_COLUMNS), path, mode="overwrite")
-        spark.createDataFrame([(epoch, path)], "epoch bigint, path string").write.mode("append").parquet(versions)
-
-    _run(raw_stream, handle, checkpoint, "store_refresh")
-    latest = spark.read.parquet(versions).orderBy(F.desc("epoch")).first()["path"]
-    return read_store(spark, latest).select(*STORE_COLUMNS)
+    _run(raw_stream, lambda batch, epoch: add_listings(tables, batch), checkpoint, "store_refresh")
+    return tables.read(LISTINGS).select(*STORE_COLUMNS)
 
 
 def stream_landing_volume(raw_stream: DataFrame, work_dir: str, checkpoint: str) -> DataFrame:
@@ -111,7 +88,9 @@ def stream_landing_volume(raw_stream: DataFrame, work_dir: str, checkpoint: str)
     counts = f"{work_dir}/counts"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        fresh = append_unseen(spark, history, batch).select("ingest_seq", F.lit(True).alias("_new"))
+        append_unseen(spark, history, batch)
+        # A first row is in the history, whether this run or a stopped one put it there.
+        fresh = spark.read.parquet(history).select("ingest_seq", F.lit(True).alias("_new"))
         day = batch_date(F.col("batch_id"))
         late = F.to_date(F.col("landed_at")) > day
         stats = (
