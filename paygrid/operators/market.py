@@ -62,10 +62,11 @@ def top_companies(store: DataFrame, n: int = 8) -> DataFrame:
     return top.select("rank", "company", "n", py_round(F.col("n") * 100.0 / total, 1).alias("pct"))
 
 
-def skill_counts(store: DataFrame, stop_items: list[str] = SKILL_STOP_ITEMS) -> DataFrame:
-    """Occurrences of every skill item (trimmed, lower-cased), repeats counted."""
-    items = store.select(F.explode(skill_items(F.array_join("skills", ","), stop_items)).alias("skill"))
-    return items.groupBy("skill").agg(F.count(F.lit(1)).alias("n"))
+def skill_counts(store: DataFrame, stop_items: list[str] = SKILL_STOP_ITEMS, by: list[str] = ()) -> DataFrame:
+    """Occurrences of every skill item (trimmed, lower-cased), repeats counted,
+    in all rows or per value of the columns ``by``."""
+    items = store.select(*by, F.explode(skill_items(F.array_join("skills", ","), stop_items)).alias("skill"))
+    return items.groupBy(*by, "skill").agg(F.count(F.lit(1)).alias("n"))
 
 
 def top_skills(store: DataFrame, n: int = 12, stop_items: list[str] = SKILL_STOP_ITEMS) -> DataFrame:

@@ -20,7 +20,7 @@ from paygrid.operators.store import (
     write_store,
 )
 from paygrid.plans.base import clean_rows
-from paygrid.session import new_work_dir
+from paygrid.session import new_work_dir, store
 from paygrid.sources import feeds
 from paygrid.sources.exports import harmonize, header_mapping, read_export
 from paygrid.sources.listing_files import read_listing_files
@@ -35,15 +35,13 @@ CANDIDATE_ORDER = ["batch_id", "_origin_rank", "seq", "position"]
 
 
 def board_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten first-board pages into raw listing rows."""
-    pages = read_table(spark, data_dir, "board_pages")
-    return feeds.board_listings(pages)
+    """Flatten first-board pages and write them as raw listings."""
+    return store(feeds.board_listings(read_table(spark, data_dir, "board_pages")), "board-listings")
 
 
 def aggregator_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten second-provider pages into raw listing rows."""
-    pages = read_table(spark, data_dir, "aggregator_pages")
-    return feeds.aggregator_listings(pages)
+    """Flatten second-provider pages and write them as raw listings."""
+    return store(feeds.aggregator_listings(read_table(spark, data_dir, "aggregator_pages")), "aggregator-listings")
 
 
 def pay_annualize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +102,10 @@ def landed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("listing").alias("origin"), F.col("ingest_seq").alias("seq"), F.lit(0).alias("position"),
         "batch_id", *RAW_COLUMNS,
     )
-    board = board_feed_ingest(spark, data_dir).select(
+    board = feeds.board_listings(read_table(spark, data_dir, "board_pages")).select(
         F.lit("board").alias("origin"), F.col("request_seq").alias("seq"), "position", "batch_id", *RAW_COLUMNS
     )
-    agg = aggregator_feed_ingest(spark, data_dir).select(
+    agg = feeds.aggregator_listings(read_table(spark, data_dir, "aggregator_pages")).select(
         F.lit("aggregator").alias("origin"), F.col("request_seq").alias("seq"), "position", "batch_id", *RAW_COLUMNS
     )
     cands = raw.unionByName(board).unionByName(agg)
@@ -148,14 +146,18 @@ CSV_READ_OPTIONS = {
 
 def export_raw_csv(history: DataFrame, path: str) -> None:
     """Write the eleven raw columns as headed CSV (absent ones as Not Mentioned)."""
-    cols = [F.col(c) if c in history.columns else F.lit(NOT_MENTIONED).alias(c) for c in RAW_COLUMNS]
+    # A text that looks like the mark of a null gets one more backslash.
+    cols = [
+        F.regexp_replace(c, r"^(\\+N)$", r"\\$1").alias(c) if c in history.columns else F.lit(NOT_MENTIONED).alias(c) for c in RAW_COLUMNS
+    ]
     history.select(*cols).write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read listing CSV files with a header (all columns as text)."""
     schema = ", ".join(f"{c} string" for c in RAW_COLUMNS)
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    rows = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return rows.select(*(F.regexp_replace(c, r"^\\(\\+N)$", "$1").alias(c) for c in RAW_COLUMNS))
 
 
 def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
