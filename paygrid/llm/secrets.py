@@ -62,9 +62,11 @@ def find_candidates(text: str | None) -> list[tuple[int, int, int, str]]:
     found = [(m.start(), 0, m.end(), m[1]) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [(m.start(), 1, m.end(), m[0]) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text)]
-    certain = list(found)
+    taken = bytearray(len(text))
+    for start, _, end, _ in found:
+        taken[start:end] = b"\1" * (end - start)
     for m in _SUSPECT.finditer(text):
-        if _looks_random(m[0]) and all(m.end() <= a or b <= m.start() for a, _, b, _ in certain):
+        if _looks_random(m[0]) and 1 not in taken[m.start() : m.end()]:
             found.append((m.start(), 3, m.end(), m[0]))
     return sorted(found)
 

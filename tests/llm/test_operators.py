@@ -2,6 +2,7 @@
 credentials here are made up for the tests."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,14 @@ def test_secrets_tell_live_values_from_copied_ones(spark):
     assert masked[0] == "é <SECRET> and <SECRET>" and masked[10] == texts[3][1] and masked[4] is None
 
 
+def test_long_texts_full_of_finds_take_linear_time():
+    # Made-up hashes and keys, alternating over several megabytes.
+    text = "0123456789abcdef01234567 Zk3Lq8Vt1Xw5Rb7Nc9Yd2 " * 100_000
+    start = time.process_time()
+    assert len(secrets.find_candidates(text)) == 200_000
+    assert time.process_time() - start < 60
+
+
 def test_copies_of_a_text_keep_its_secrets_live(spark):
     rows = [(i, "key q7Rt2LmX9zKp4WvB8sNd", "host", 0) for i in range(25)]  # a made-up credential
     got = secrets.find_secrets(spark.createDataFrame(rows, DOCS)).collect()
