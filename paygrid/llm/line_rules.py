@@ -2,8 +2,8 @@
 
 All work is done by Spark's own functions. Lines are normalised and hashed,
 the distinct documents of each host that hold a line are counted, lines above
-the limit are taken as boilerplate, and a document that loses too many of its
-words that way is rejected. Copies of one text count as one document, so a
+the limit are taken as boilerplate and removed from the texts, and a document
+that loses too many of its words that way is rejected. Copies of one text count as one document, so a
 text doesn't turn into boilerplate by being copied.
 """
 
@@ -64,12 +64,27 @@ def _repeat_words(words: Column) -> Column:
     return F.when(F.size(words) < 4, 0).otherwise(_let(F.sort_array(windows), lambda w: _let(places(w), covered)))
 
 
+def _normal_lines(text: Column) -> Column:
+    """The text's lines in order, without regard to case, numbers and spacing."""
+    normal = F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]+", "0"), r"[ \t\x0B\f\r]+", " ")
+    return F.transform(F.split(normal, "\n"), lambda line: F.trim(line))
+
+
 def _lines(text: Column) -> Column:
     """Hash and number of words of each line that has a word, in order."""
-    normal = F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]+", "0"), r"[ \t\x0B\f\r]+", " ")
-    lines = F.filter(F.transform(F.split(normal, "\n"), F.trim), lambda line: line != "")
     return F.transform(
-        lines, lambda line: F.struct(F.xxhash64(line).alias("line"), (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("words"))
+        F.filter(_normal_lines(text), lambda line: line != ""),
+        lambda line: F.struct(F.xxhash64(line).alias("line"), (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("words")),
+    )
+
+
+def _without_lines(text: Column, dropped: Column) -> Column:
+    """The text without the lines whose hashes are in ``dropped``."""
+    return _let(
+        _normal_lines(text),
+        lambda normal: F.array_join(
+            F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(dropped, F.xxhash64(F.get(normal, i)))), "\n"
+        ),
     )
 
 
@@ -96,49 +111,47 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def apply_rules(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", host_col: str = "source") -> DataFrame:
-    """The id of every document with its measures and the rules' verdicts.
+    """The id of every document with its measures, the rules' verdicts and its cleaned text.
 
     base_failed: fewer than MIN_WORDS words, or more than MAX_REPEAT_PERCENT of
     them in repeated windows. n_boilerplate: words in lines that more than
-    LINE_DOCS distinct documents of the host hold. kept: not base_failed, and at least MIN_LEFT of the words are left.
+    LINE_DOCS distinct documents of the host hold. clean_text: the text without
+    those lines. kept: not base_failed, and at least MIN_LEFT of the words are left.
     Every row gets its result, repeated rows too. Null texts are empty and
     fail; rows without a host share one.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    measured = store(
-        text_measures(
-            docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), text.alias("text")),
-            "text",
-        )
-        .withColumns({"copy": F.xxhash64("text", F.length("text")), "lines": _lines(F.col("text"))})
-        .drop("text"),
-        "measured-texts",
+    texts = docs.select(
+        F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), text.alias("text")
+    ).withColumn("copy", F.xxhash64("text", F.length("text")))
+    lines = store(
+        texts.select("host", "copy", _lines(F.col("text")).alias("lines")).dropDuplicates(["host", "copy"]), "text-lines"
     )
-    line = measured.select("host", "copy", F.explode(F.array_distinct(F.col("lines.line"))).alias("line"))
     common = store(
-        line.groupBy("host", "line")
-        .agg(F.count_distinct("copy").alias("n_docs"))
+        lines.select("host", F.explode(F.array_distinct(F.col("lines.line"))).alias("line"))
+        .groupBy("host", "line")
+        .agg(F.count(F.lit(1)).alias("n_docs"))
         .where(F.col("n_docs") > LINE_DOCS)
         .select("host", "line"),
         "common-lines",
     )
     lost = store(
-        measured.select("host", "copy", "lines")
-        .dropDuplicates(["host", "copy"])
-        .select("host", "copy", F.inline("lines"))
+        lines.select("host", "copy", F.inline("lines"))
         .join(common, ["host", "line"])
         .groupBy("host", "copy")
-        .agg(F.sum("words").alias("n_boilerplate")),
+        .agg(F.sum("words").alias("n_boilerplate"), F.collect_set("line").alias("dropped")),
         "boilerplate-words",
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.col("n_boilerplate") >= MIN_LEFT * F.col("n_words")
     return (
-        measured.drop("lines")
-        .join(lost, ["host", "copy"], "left")
+        text_measures(texts)
+        # There may be as many texts with boilerplate as texts, too many to broadcast.
+        .join(lost.hint("merge"), ["host", "copy"], "left")
         .withColumn("n_boilerplate", F.coalesce("n_boilerplate", F.lit(0)))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             failed.alias("base_failed"), (~failed & left).alias("kept"), "n_boilerplate",
+            F.when(F.col("dropped").isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), F.col("dropped"))).alias("clean_text"),
         )
     )

@@ -38,7 +38,7 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repetition measures of each document, and whether the rules keep it."""
+    """Repetition measures of each document, whether the rules keep it, and its text without boilerplate lines."""
     return line_rules.apply_rules(read_table(spark, data_dir, "documents"))
 
 

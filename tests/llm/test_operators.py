@@ -65,6 +65,17 @@ def test_boilerplate_does_not_depend_on_the_size_of_a_host(spark):
     assert len(got) == 50 and all(r.n_boilerplate == 55 and not r.kept for r in got)
 
 
+def test_boilerplate_lines_are_removed_from_texts(spark, monkeypatch):
+    monkeypatch.setattr(line_rules, "LINE_DOCS", 3)
+    own = {i: _text(i).translate(str.maketrans("0123456789", "abcdefghij")) for i in (*range(0, 15, 3), 16)}
+    texts = [(i, f"Page {i} of\t90\n{own[i]}\n\nSHARE this\n  last {own[i]}\nshare  this ") for i in range(0, 15, 3)]
+    other = [(16, f"Page 1 of 90\n{own[16]}"), (18, None)]  # another host, and no text
+    got = {r.doc_id: r for r in line_rules.apply_rules(_docs(spark, [*texts, texts[0], *other])).collect()}
+    for i, _ in texts:
+        assert (got[i].clean_text, got[i].n_boilerplate) == (f"{own[i]}\n\n  last {own[i]}", 8)
+    assert (got[16].clean_text, got[18].clean_text) == (other[0][1], "")
+
+
 def test_secrets_tell_live_values_from_copied_ones(spark):
     live, copied = "q7Rt2LmX9zKp4WvB8sNd", "Zx81Qw72Er63Ty54Ui45"
     texts = [(0, f"é password = hunter2hunter and {live}"), (4, None), (5, "")] + [(i, f"see {copied} here") for i in range(10, 14)]
